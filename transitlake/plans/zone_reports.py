@@ -30,7 +30,7 @@ def _inventory(spark: SparkSession, root: str, zones: Zones = ZONES) -> DataFram
     return files.file_inventory(zone_listing(spark, root), zones)
 
 
-_INVENTORY_SQL = (
+INVENTORY_SQL = (
     f"SELECT path, name AS source_file, size, make_timestamp(modification_time * 1000) AS modified_at, "
     f"modification_time FROM zone_listing WHERE starts_with(path, '{ZONE_ROOT}/raw/') "
     "AND NOT ends_with(name, '/') AND NOT starts_with(name, '_') AND NOT starts_with(name, '.') AND size > 0"
@@ -40,7 +40,7 @@ _INVENTORY_SQL = (
 def _aged_sql(as_of_ms: int = AS_OF_MS) -> str:
     return (
         f"SELECT path, source_file, modified_at, CAST(floor(({as_of_ms} - modification_time) / 86400000.0) AS BIGINT) "
-        f"AS age_days, size FROM ({_INVENTORY_SQL})"
+        f"AS age_days, size FROM ({INVENTORY_SQL})"
     )
 
 
@@ -49,7 +49,7 @@ def file_inventory(spark: SparkSession, root: str) -> DataFrame:
     return _inventory(spark, root).select("path", "source_file", "size", "modified_at")
 
 
-FILE_INVENTORY_SQL = f"SELECT path, source_file, size, modified_at FROM ({_INVENTORY_SQL})"
+FILE_INVENTORY_SQL = f"SELECT path, source_file, size, modified_at FROM ({INVENTORY_SQL})"
 
 
 def file_age_days(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
@@ -85,7 +85,7 @@ def pending_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 PENDING_FILES_SQL = (
-    f"SELECT path, source_file, modified_at FROM ({_INVENTORY_SQL}) i "
+    f"SELECT path, source_file, modified_at FROM ({INVENTORY_SQL}) i "
     "WHERE NOT EXISTS (SELECT 1 FROM ingest_ledger l WHERE l.source_file = i.source_file)"
 )
 
@@ -95,7 +95,7 @@ def first_file(spark: SparkSession, root: str) -> DataFrame:
     return files.take_first(_inventory(spark, root), 1).select("path", "source_file")
 
 
-FIRST_FILE_SQL = f"SELECT path, source_file FROM ({_INVENTORY_SQL}) ORDER BY source_file, path LIMIT 1"
+FIRST_FILE_SQL = f"SELECT path, source_file FROM ({INVENTORY_SQL}) ORDER BY source_file, path LIMIT 1"
 
 
 def next_pending_file(spark: SparkSession, root: str, max_files: int | None = 1) -> DataFrame:
@@ -129,7 +129,7 @@ def orphan_outputs(spark: SparkSession, root: str) -> DataFrame:
 ORPHAN_OUTPUTS_SQL = (
     "WITH o AS (SELECT path, substr(name, 1, length(name) - 1) AS source_file FROM zone_listing "
     f"WHERE starts_with(path, '{ZONE_ROOT}/processed/') AND ends_with(name, '/') AND NOT starts_with(name, '_')) "
-    f"SELECT path, source_file, source_file IN (SELECT source_file FROM ({_INVENTORY_SQL})) AS has_raw FROM o "
+    f"SELECT path, source_file, source_file IN (SELECT source_file FROM ({INVENTORY_SQL})) AS has_raw FROM o "
     "WHERE source_file NOT IN (SELECT source_file FROM ingest_ledger)"
 )
 
@@ -141,7 +141,7 @@ def changed_since_commit(spark: SparkSession, root: str) -> DataFrame:
 
 CHANGED_SINCE_COMMIT_SQL = (
     "WITH c AS (SELECT source_file, max(committed_at) AS committed_at FROM ingest_ledger GROUP BY 1) "
-    f"SELECT i.source_file, i.modified_at, c.committed_at FROM ({_INVENTORY_SQL}) i JOIN c USING (source_file) "
+    f"SELECT i.source_file, i.modified_at, c.committed_at FROM ({INVENTORY_SQL}) i JOIN c USING (source_file) "
     "WHERE i.modified_at > c.committed_at"
 )
 
