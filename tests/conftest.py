@@ -7,7 +7,7 @@ import pytest
 os.environ.setdefault("TZ", "UTC")
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from transitlake.session import build_session  # noqa: E402
+from transitlake.session import build_session
 
 DATA_ROOT = Path(os.environ["TEST_DATA_DIR"])
 
