@@ -33,12 +33,17 @@ def with_clock_minutes(df: DataFrame, departure: str = "DepartureTime", arrival:
 def normalize_clocks(df: DataFrame, columns: Sequence[str] = ("DepartureTime", "ArrivalTime"),
                      keep_unparsed: bool = True) -> DataFrame:
     """Rewrite clock columns as ``HH:mm``; unparsed text is kept (or nulled)."""
-    return df.withColumns({c: clock.normalize(c, keep_unparsed=keep_unparsed) for c in columns})
+    hidden = {f"_m_{c}": clock.clock_minutes(c) for c in columns}
+    out = df.withColumns(hidden).withColumns(
+        {c: clock.normalize(c, F.col(f"_m_{c}"), keep_unparsed=keep_unparsed) for c in columns}
+    )
+    return out.drop(*hidden)
 
 
 def repair_clock(df: DataFrame, column: str = "ArrivalTime", fallback: str = "00:00") -> DataFrame:
     """Normalise one clock and replace unreadable text with ``fallback``."""
-    return df.withColumn(column, clock.repair(column, fallback=fallback))
+    out = df.withColumn("_m_repair", clock.clock_minutes(column))
+    return out.withColumn(column, clock.repair(column, F.col("_m_repair"), fallback)).drop("_m_repair")
 
 
 def with_clock_validity(df: DataFrame) -> DataFrame:

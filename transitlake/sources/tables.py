@@ -18,12 +18,26 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows round-robin when a scan yields fewer splits than the cluster has cores.
+
+    A table stored as one small file (a single row group) is read by one
+    task, leaving every narrow step before the first shuffle on one core.
+    Large tables are already split into many row groups and pass unchanged,
+    so they pay no extra shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def trip_log(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "trip_log")
+    return spread(read_table(spark, root, "trip_log"))
 
 
 def csv_lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "csv_lines")
+    return spread(read_table(spark, root, "csv_lines"))
 
 
 def zone_listing(spark: SparkSession, root: str) -> DataFrame:
