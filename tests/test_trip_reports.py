@@ -39,6 +39,8 @@ CASES = [
     ("null_profile_by_file", tr.null_profile_by_file, tr.NULL_PROFILE_BY_FILE_SQL),
     ("duplicate_trip_rows", tr.duplicate_trip_rows, tr.DUPLICATE_TRIP_ROWS_SQL),
     ("file_quality_summary", tr.file_quality_summary, tr.FILE_QUALITY_SUMMARY_SQL),
+    ("route_name_variants", tr.route_name_variants, tr.ROUTE_NAME_VARIANTS_SQL),
+    ("late_trip_rows", tr.late_trip_rows, tr.LATE_TRIP_ROWS_SQL),
 ]
 
 

@@ -19,6 +19,7 @@ CASES = [
     ("archive_gaps", zr.archive_gaps, zr.ARCHIVE_GAPS_SQL),
     ("zone_storage_summary", zr.zone_storage_summary, zr.ZONE_STORAGE_SUMMARY_SQL),
     ("ingest_run_summary", zr.ingest_run_summary, zr.INGEST_RUN_SUMMARY_SQL),
+    ("delivery_lateness", zr.delivery_lateness, zr.DELIVERY_LATENESS_SQL),
 ]
 
 
@@ -27,3 +28,17 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, label, job, sql):
     root = request.getfixturevalue(which)
     assert_same(job(spark, root), duck(root), sql, label)
+
+
+def test_listing_from_storage_reads_metadata_only(spark, tmp_path):
+    from transitlake.operators import files
+
+    raw = tmp_path / "zone" / "raw"
+    (raw / "sub").mkdir(parents=True)
+    (raw / "feed a+b%c é_20240105.csv").write_bytes(b"x" * 10)
+    (raw / "sub" / "inner_20240106.csv").write_bytes(b"y" * 3)
+    (raw / "empty.csv").write_bytes(b"")
+    listing = files.listing_from_storage(spark, str(tmp_path / "zone"))
+    got = sorted((r.name, r.size) for r in listing.collect())
+    assert got == [("feed a+b%c é_20240105.csv", 10), ("inner_20240106.csv", 3)]
+    assert "content" not in listing.columns

@@ -227,3 +227,34 @@ def ingest_run_summary(ledger: DataFrame) -> DataFrame:
     return per_run.join(per_run_files, "run_id").select(
         "run_id", "entries", "files", "retried", "first_commit", "last_commit"
     )
+
+
+def listing_from_storage(spark, zone_root: str) -> DataFrame:
+    """A storage listing (path, name, size, modification_time) of every file below ``zone_root``.
+
+    Reads ``binaryFile`` metadata only; the file content column is never
+    selected, so no file body is read. Zero-byte and ``_``-prefixed files
+    are not returned by the source.
+    """
+    meta = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(zone_root)
+    return meta.select(
+        F.col("path"),
+        F.element_at(F.split(F.col("path"), "/"), -1).alias("name"),
+        F.col("length").alias("size"),
+        F.unix_millis(F.col("modificationTime")).alias("modification_time"),
+    )
+
+
+def service_day(name: Column) -> Column:
+    """The service day a delivered file covers, from the ``_YYYYMMDD`` part of its name."""
+    return F.try_to_date(F.regexp_extract(name, r"_([0-9]{8})", 1), "yyyyMMdd")
+
+
+def delivery_lateness(listing: DataFrame, zones: Zones) -> DataFrame:
+    """Raw files with their service day, upload time and hours after the service day ended."""
+    inventory = file_inventory(listing, zones).withColumn("service_day", service_day(F.col("source_file")))
+    day_end_ms = F.unix_millis(F.date_add(F.col("service_day"), 1).cast("timestamp"))
+    return inventory.where(F.col("service_day").isNotNull()).select(
+        "path", "source_file", "service_day", F.col("modified_at").alias("uploaded_at"),
+        ((F.col("modification_time") - day_end_ms) / F.lit(3_600_000.0)).alias("hours_late"),
+    )

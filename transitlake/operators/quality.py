@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake.functions import clock
+from transitlake.operators.files import service_day
 
 
 def null_counts(columns: Sequence[str]) -> list:
@@ -103,3 +104,28 @@ def file_quality_summary(df: DataFrame, by: str = "source_file") -> DataFrame:
             "mean_passengers",
         )
     )
+
+
+def name_variants(df: DataFrame, column: str = "Route") -> DataFrame:
+    """Values that differ only by case or surrounding spaces, with their trips.
+
+    Counts are taken per exact value first; the grouping by the folded key
+    then runs over one row per distinct value, never over trips.
+    """
+    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("trips"))
+    keyed = counts.withColumn("name_key", F.lower(F.trim(F.col(column))))
+    w = Window.partitionBy("name_key")
+    return (
+        keyed.withColumn("variants", F.count(F.lit(1)).over(w))
+        .where(F.col("variants") > 1)
+        .select("name_key", column, "trips", "variants")
+    )
+
+
+def late_rows_by_file(df: DataFrame) -> DataFrame:
+    """Trips whose Date lies before their file's service day (from the file name), per days late."""
+    days = df.withColumn("file_day", service_day(F.col("source_file")))
+    late = days.where(F.col("Date") < F.col("file_day"))
+    return late.groupBy("source_file", "file_day", F.datediff("file_day", "Date").cast("int").alias("days_late")).agg(
+        F.count(F.lit(1)).alias("trips")
+    )

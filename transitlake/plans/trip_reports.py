@@ -485,3 +485,29 @@ FILE_QUALITY_SUMMARY_SQL = (
     "CAST(coalesce(late_rows, 0) AS BIGINT) AS late_rows, CAST(rows - distinct_rows AS BIGINT) AS repeated_rows, "
     "mean_passengers FROM base LEFT JOIN late USING (source_file) LEFT JOIN dist USING (source_file)"
 )
+
+
+# --- further quality reports -----------------------------------------------------------
+
+def route_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Route names that differ only by case or surrounding spaces, with their trips."""
+    return quality.name_variants(trip_log(spark, root), "Route")
+
+
+ROUTE_NAME_VARIANTS_SQL = (
+    "WITH c AS (SELECT lower(trim(Route)) AS name_key, Route, count(*) AS trips FROM trip_log "
+    "WHERE Route IS NOT NULL GROUP BY Route), v AS (SELECT *, count(*) OVER (PARTITION BY name_key) AS variants FROM c) "
+    "SELECT name_key, Route, trips, variants FROM v WHERE variants > 1"
+)
+
+
+def late_trip_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Trips dated before their file's service day, counted per file and days late."""
+    return quality.late_rows_by_file(trip_log(spark, root))
+
+
+LATE_TRIP_ROWS_SQL = (
+    "WITH t AS (SELECT source_file, Date, TRY_STRPTIME(regexp_extract(source_file, '_([0-9]{8})', 1), '%Y%m%d')::DATE "
+    "AS file_day FROM trip_log) SELECT source_file, file_day, CAST(file_day - Date AS INTEGER) AS days_late, "
+    "count(*) AS trips FROM t WHERE Date < file_day GROUP BY 1, 2, 3"
+)

@@ -196,3 +196,16 @@ def raw_files_with_ages(spark: SparkSession, root: str, as_of: dt.datetime = AS_
 
 def ledger_names(spark: SparkSession, root: str) -> DataFrame:
     return ingest_ledger(spark, root).select(F.col("source_file"))
+
+
+def delivery_lateness(spark: SparkSession, root: str) -> DataFrame:
+    """Raw deliveries with their service day and hours uploaded after the day ended."""
+    return files.delivery_lateness(zone_listing(spark, root), ZONES)
+
+
+DELIVERY_LATENESS_SQL = (
+    "WITH i AS (SELECT *, TRY_STRPTIME(regexp_extract(source_file, '_([0-9]{8})', 1), '%Y%m%d')::DATE AS service_day "
+    f"FROM ({INVENTORY_SQL})) SELECT path, source_file, service_day, modified_at AS uploaded_at, "
+    "(modification_time - epoch_ms(CAST(service_day + 1 AS TIMESTAMP))) / 3600000.0 AS hours_late "
+    "FROM i WHERE service_day IS NOT NULL"
+)
