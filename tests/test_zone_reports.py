@@ -42,3 +42,30 @@ def test_listing_from_storage_reads_metadata_only(spark, tmp_path):
     got = sorted((r.name, r.size) for r in listing.collect())
     assert got == [("feed a+b%c é_20240105.csv", 10), ("inner_20240106.csv", 3)]
     assert "content" not in listing.columns
+
+
+def test_changed_since_commit_reads_commits_as_utc_in_any_session_zone(spark):
+    import datetime as dt
+
+    from transitlake.operators import files
+
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+    def ms(*parts):
+        return int((dt.datetime(*parts, tzinfo=dt.timezone.utc) - epoch).total_seconds() * 1000)
+
+    listing = spark.createDataFrame(
+        [("/z/raw/late.csv", "late.csv", 5, ms(2024, 1, 2, 0, 30)),
+         ("/z/raw/early.csv", "early.csv", 5, ms(2024, 1, 1, 23, 30))],
+        "path string, name string, size long, modification_time long")
+    ledger = spark.createDataFrame(
+        [("late.csv", 1, dt.datetime(2024, 1, 2, 0, 0)), ("early.csv", 1, dt.datetime(2024, 1, 2, 0, 0))],
+        "source_file string, run_id long, committed_at timestamp_ntz")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = files.changed_since_commit(listing, ledger, files.Zones("/z")).select("source_file").collect()
+            assert [r.source_file for r in got] == ["late.csv"], zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

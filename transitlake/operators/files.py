@@ -148,8 +148,10 @@ def orphan_outputs(listing: DataFrame, ledger: DataFrame, zones: Zones) -> DataF
 
 
 def ntz_as_utc(c: str) -> Column:
-    """A wall-clock UTC timestamp without zone as an instant (session zone UTC)."""
-    return F.col(c).cast("timestamp")
+    """A UTC wall-clock timestamp without zone as an instant, whatever the session zone."""
+    t = F.col(c)
+    seconds = (F.second(t) + F.date_format(t, "SSSSSS").cast("int") / F.lit(1_000_000)).cast("decimal(8,6)")
+    return F.make_timestamp(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), seconds, F.lit("UTC"))
 
 
 def changed_since_commit(listing: DataFrame, ledger: DataFrame, zones: Zones) -> DataFrame:
@@ -253,7 +255,7 @@ def service_day(name: Column) -> Column:
 def delivery_lateness(listing: DataFrame, zones: Zones) -> DataFrame:
     """Raw files with their service day, upload time and hours after the service day ended."""
     inventory = file_inventory(listing, zones).withColumn("service_day", service_day(F.col("source_file")))
-    day_end_ms = F.unix_millis(F.date_add(F.col("service_day"), 1).cast("timestamp"))
+    day_end_ms = (F.unix_date(F.col("service_day")) + 1).cast("long") * F.lit(MS_PER_DAY)
     return inventory.where(F.col("service_day").isNotNull()).select(
         "path", "source_file", "service_day", F.col("modified_at").alias("uploaded_at"),
         ((F.col("modification_time") - day_end_ms) / F.lit(3_600_000.0)).alias("hours_late"),
