@@ -16,17 +16,25 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "transitlake", **extra: str) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    The master and the number of shuffle partitions belong to the deployment
+    (``spark-submit`` and its defaults); they are set here only when passed.
+    """
+    builder = SparkSession.builder.appName(app_name)
     settings = dict(SESSION_SETTINGS)
-    settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master is not None:
+        builder = builder.master(master)
+    if shuffle_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(extra)
     for key, value in settings.items():
         builder = builder.config(key, value)
@@ -39,15 +47,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage every executor can reach, and all
-    checkpoints and job outputs of this package go below it. Only when it is
-    unset (a local run or a test) is a fresh local folder chosen and set.
+    checkpoints and job outputs of this package go below it. A local run or a
+    test may leave it unset and gets a fresh local folder; on a cluster an
+    unset folder is an error, since executors could not see a local one.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
     if not current:
-        current = tempfile.mkdtemp(prefix="transitlake-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    if not sc.getCheckpointDir():
+        current = spark.conf.get("spark.checkpoint.dir", None)
+        if not current:
+            if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+            current = tempfile.mkdtemp(prefix="transitlake-ckpt-")
         sc.setCheckpointDir(current)
     return current.rstrip("/")
 
