@@ -18,13 +18,15 @@ shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 from transitlake.llm.tables import read_table
 from transitlake.llm.words import ALPHANUMERIC, Texts, chunks, find_words, windows
@@ -167,6 +169,19 @@ def _find(index: ItemIndex, column: pa.Array, shingle_words: int) -> Iterator[tu
                 yield start + i, k, best[1], words, best[0]
 
 
+def _sent_blocks(items: DataFrame, shingle_words: int, similarity: float, radius: int, block_chars: int) -> Iterator[Broadcast]:
+    """Arguments of :class:`ItemIndex`, broadcast for one block of items after the other.
+
+    Each block is bounded by ``block_chars``, whatever the size of the benchmark.
+    """
+    items = items.filter("text is not null")
+    blocks = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars) or 1
+    for b in range(blocks):
+        rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == b).collect()
+        yield items.sparkSession.sparkContext.broadcast(
+            ([r.item_id for r in rows], [r.text for r in rows], shingle_words, similarity, radius))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
                item_id: str = "item_id", item_text: str = "text", shingle_words: int = SHINGLE_WORDS,
                similarity: float = SIMILARITY, radius: int = RADIUS, block_chars: int = BLOCK_CHARS) -> DataFrame:
@@ -180,18 +195,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     words is one shingle and matches only the same words as a whole text.
     Repeated rows are reported as often as they are given.
     """
-    items = benchmark.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("text")).filter("text is not null")
-    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = -(-chars // block_chars) or 1
+    items = benchmark.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("text"))
     schema = docs.select(F.col(doc_id).alias("doc_id")).schema.add(
         "item_id", items.schema["item_id"].dataType).add("first_word", "long").add("n_words", "long").add("similarity", "double")
     slim = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     found = []
-    for b in range(blocks):
-        # Each block is bounded by block_chars, whatever the size of the benchmark.
-        rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == b).collect()
-        sent = docs.sparkSession.sparkContext.broadcast(
-            ([r.item_id for r in rows], [r.text for r in rows], shingle_words, similarity, radius))
+    for sent in _sent_blocks(items, shingle_words, similarity, radius, block_chars):
 
         def scan(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             index = ItemIndex(*sent.value)
@@ -206,6 +215,30 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     return reduce(DataFrame.union, found)
 
 
+def _clean(sent: Broadcast, shingle_words: int) -> Callable[[Column], Column]:
+    """A column function that tells whether a text is free of the items of one block."""
+
+    @arrow_udf("boolean")
+    def clean(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        index = ItemIndex(*sent.value)
+        for column in columns:
+            free = np.ones(len(column), bool)
+            free[[hit[0] for hit in _find(index, column, shingle_words)]] = False
+            yield pa.array(free)
+
+    return clean
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_text: str = "text",
+                  shingle_words: int = SHINGLE_WORDS, similarity: float = SIMILARITY, radius: int = RADIUS,
+                  block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """Rows of ``docs`` that contain no benchmark item, as :func:`find_leaks` tells, unchanged."""
+    items = benchmark.select(F.lit(0).alias("item_id"), F.col(item_text).alias("text"))
+    for sent in _sent_blocks(items, shingle_words, similarity, radius, block_chars):
+        docs = docs.filter(_clean(sent, shingle_words)(F.col(text)))
+    return docs
+
+
 def leaking_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document that contains a benchmark item, with the item and the place."""
     return find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from transitlake.llm.tables import read_table, stored
 from transitlake.llm.text_spans import match_spans, no_spans
+from transitlake.operators.joins import join_lookup
 
 
 @dataclass(frozen=True)
@@ -114,6 +115,16 @@ def redact(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, F.aggregate(spans, F.struct(F.lit(0), F.lit("")).cast(state), advance, whole)).otherwise(text)
 
 
+def without_secrets(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES) -> DataFrame:
+    """All rows and columns of ``docs``, with a fixed mark in place of every secret in its text."""
+    versions = docs.select(F.xxhash64(text).alias("path"), text)
+    ledger = stored(scan_unseen(versions, "path", text, rules=rules), "secret-ledger")
+    found = ledger.filter(F.size("spans") > 0).select(F.col("content").alias("_content"), F.col("spans").alias("_spans"))
+    marked = join_lookup(docs.withColumn("_content", content_of(F.col(text))), found, "_content")
+    cleaned = F.when(F.col("_spans").isNull(), F.col(text)).otherwise(redact(F.col(text), F.col("_spans")))
+    return marked.withColumn(text, cleaned).select(docs.columns)
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
 

@@ -46,10 +46,14 @@ class Encoder:
         ranks = {bytes(map(to_byte.__getitem__, token)): i for token, i in known["model"]["vocab"].items() if token not in self.special}
         self._encoding = tiktoken.Encoding("corpus", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens=self.special)
 
+    def plain(self, text: str) -> list[int]:
+        """Ids of a text in which names of special tokens are ordinary text."""
+        return self._encoding.encode_ordinary(text)
+
     def encode(self, text: str) -> list[int]:
         if any(s in text for s in self.special):
             return self._encoding.encode(text, allowed_special="all")
-        return self._encoding.encode_ordinary(text)
+        return self.plain(text)
 
     def ids(self, text: str) -> np.ndarray:
         """Ids as little-endian unsigned 32-bit numbers."""
