@@ -76,19 +76,17 @@ def scan_unseen(versions: DataFrame, path: str, text: str, ledger: DataFrame | N
     the columns ``content``, ``rules`` (keys of those that ran) and ``spans``;
     append it to the ledger. Content without findings is recorded, too.
     """
-    texts = versions.select(F.col(path).alias("path"), content_of(F.col(text)).alias("content"), F.coalesce(text, F.lit("")).alias("text"))
-    # One place stands for each content, so that only this small table is grouped, not the texts.
-    chosen = texts.groupBy("content").agg(F.min("path").alias("path"))
+    texts = versions.select(content_of(F.col(text)).alias("content"), F.xxhash64(path).alias("place"), F.coalesce(text, F.lit("")).alias("text"))
+    # One place stands for each content, so that only this small table is grouped and texts are never moved.
+    chosen = texts.groupBy("content").agg(F.min("place").alias("place"))
     every = F.array(*[F.lit(r.key) for r in rules])
-    if ledger is None:
-        chosen = chosen.withColumn("missing", every)
-    else:
+    if ledger is not None:
         seen = ledger.groupBy("content").agg(F.array_distinct(F.flatten(F.collect_list("rules"))).alias("seen"))
         chosen = (chosen.join(seen, "content", "left").withColumn("missing", F.array_except(every, F.coalesce("seen", F.array().cast("array<string>"))))
                   .filter(F.size("missing") > 0).drop("seen"))
-    chosen = chosen.select(F.col("content").alias("_content"), F.col("path").alias("_path"), "missing")
-    same = (F.col("content") == F.col("_content")) & F.col("path").eqNullSafe(F.col("_path"))
-    unseen = texts.join(chosen.hint("shuffle_hash"), same).select("content", "text", "missing")
+    unseen = join_lookup(texts, chosen, ["content", "place"], "inner")
+    if ledger is None:
+        unseen = unseen.withColumn("missing", every)
     scanned = unseen.select("content", F.col("missing").alias("rules"), _scan(F.col("text"), F.col("missing"), rules).alias("spans"))
     # A row that is repeated with its path was scanned twice.
     return scanned.groupBy("content").agg(F.first("rules").alias("rules"), F.first("spans").alias("spans"))
@@ -117,8 +115,7 @@ def redact(text: Column, spans: Column) -> Column:
 
 def without_secrets(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES) -> DataFrame:
     """All rows and columns of ``docs``, with a fixed mark in place of every secret in its text."""
-    versions = docs.select(F.xxhash64(text).alias("path"), text)
-    ledger = stored(scan_unseen(versions, "path", text, rules=rules), "secret-ledger")
+    ledger = stored(scan_unseen(docs, text, text, rules=rules), "secret-ledger")
     found = ledger.filter(F.size("spans") > 0).select(F.col("content").alias("_content"), F.col("spans").alias("_spans"))
     marked = join_lookup(docs.withColumn("_content", content_of(F.col(text))), found, "_content")
     cleaned = F.when(F.col("_spans").isNull(), F.col(text)).otherwise(redact(F.col(text), F.col("_spans")))
