@@ -28,8 +28,8 @@ from transitlake.operators.joins import join_lookup
 
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
-# Rows per Arrow batch when pieces carry their ids, which bounds a batch to about 16 MB.
-_BATCH = 2000
+# Documents encoded at a time, since ids take more room than the text.
+_BATCH = 200
 
 
 def fullest(available: Counter, capacity: int) -> Counter:
@@ -116,8 +116,8 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int = SEQUENCE_TOKE
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tokens.encoder(sent.value).ids
         for whole in batches:
-            for at in range(0, whole.num_rows, _BATCH // 10):
-                batch = whole.slice(at, _BATCH // 10)
+            for at in range(0, whole.num_rows, _BATCH):
+                batch = whole.slice(at, _BATCH)
                 row, piece, start, length, ids = [], [], [], [], []
                 for i, value in enumerate(batch.column(1)):
                     own = np.append(encode(value.as_py() or ""), np.uint32(END_OF_TEXT)).astype("<u4")

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text worked on at once; working memory is about 60 times that.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 _ALL = np.arange(256)
 SPACE_SEPARATED = ~((_ALL == 0x20) | ((_ALL >= 0x09) & (_ALL <= 0x0D)))
