@@ -5,7 +5,10 @@ from pathlib import Path
 import pytest
 
 os.environ.setdefault("TZ", "UTC")
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
+ROOT = str(Path(__file__).resolve().parents[1])
+sys.path.insert(0, ROOT)
+# Python workers start with the environment, not with this process's search path.
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
 
 from transitlake.session import build_session
 

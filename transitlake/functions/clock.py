@@ -15,16 +15,15 @@ from pyspark.sql import functions as F
 MINUTES_PER_DAY = 1440
 
 # A strictly formatted clock: two-digit hour 00-23, colon, two-digit minute.
-STRICT_CLOCK = r"^([01][0-9]|2[0-3]):[0-5][0-9]$"
+STRICT_CLOCK = r"^([01][0-9]|2[0-3]):[0-5][0-9]\z"
 
 # Plain clocks read after trimming: H:mm or HH:mm, or HH:mm:ss.
-PLAIN_CLOCK = r"^(([01]?[0-9]|2[0-3]):[0-5][0-9]|([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])$"
+PLAIN_CLOCK = r"^(([01]?[0-9]|2[0-3]):[0-5][0-9]|([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])\z"
 
 # A full date-time YYYY-MM-DDTHH:mm:ss[.fraction][Z or +HH:mm / +HHmm].
-# Groups: 1 date, 2 hour, 3 minute, 6 offset sign, 7 offset hours, 8 offset minutes.
 DATE_TIME = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})T([01][0-9]|2[0-3]):([0-5][0-9]):[0-5][0-9]"
-    r"(\.[0-9]+)?(Z|([+-])([01][0-9]|2[0-3]):?([0-5][0-9]))?$"
+    r"(\.[0-9]+)?(Z|([+-])([01][0-9]|2[0-3]):?([0-5][0-9]))?\z"
 )
 
 
@@ -43,15 +42,13 @@ def clock_minutes(c: Column | str) -> Column:
     parts = F.split(t, ":")
     plain = parts.getItem(0).cast("int") * 60 + parts.getItem(1).cast("int")
 
-    def group(i: int) -> Column:
-        return F.regexp_extract(t, DATE_TIME, i)
-
-    sign = F.when(group(6) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset = F.when(
-        group(7) != "", sign * (group(7).cast("int") * 60 + group(8).cast("int"))
-    ).otherwise(F.lit(0))
-    stamped = F.pmod(group(2).cast("int") * 60 + group(3).cast("int") - offset, F.lit(MINUTES_PER_DAY))
-    valid_day = F.try_to_date(group(1), "yyyy-MM-dd").isNotNull()
+    # Once the whole shape is known, the parts stand at fixed places.
+    number = lambda text, start: F.substring(text, start, 2).try_cast("int")
+    zone = F.right(F.replace(t, F.lit(":"), F.lit("")), F.lit(5))
+    shift = number(zone, 2) * 60 + number(zone, 4)
+    offset = F.when(zone.startswith("+"), shift).when(zone.startswith("-"), -shift).otherwise(0)
+    stamped = F.pmod(number(t, 12) * 60 + number(t, 15) - offset, F.lit(MINUTES_PER_DAY))
+    valid_day = F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd").isNotNull()
     return (
         F.when(t.rlike(PLAIN_CLOCK), plain)
         .when(t.rlike(DATE_TIME) & valid_day, stamped)
