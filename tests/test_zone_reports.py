@@ -1,8 +1,11 @@
 """Zone-listing and ledger jobs against their reference SQL."""
 
+import datetime as dt
+
 import pytest
 
 from tests.oracle import assert_same, duck
+from transitlake.operators import files
 from transitlake.plans import zone_reports as zr
 
 CASES = [
@@ -20,6 +23,7 @@ CASES = [
     ("zone_storage_summary", zr.zone_storage_summary, zr.ZONE_STORAGE_SUMMARY_SQL),
     ("ingest_run_summary", zr.ingest_run_summary, zr.INGEST_RUN_SUMMARY_SQL),
     ("delivery_lateness", zr.delivery_lateness, zr.DELIVERY_LATENESS_SQL),
+    ("feed_delivery_gaps", zr.feed_delivery_gaps, zr.FEED_DELIVERY_GAPS_SQL),
 ]
 
 
@@ -69,3 +73,11 @@ def test_changed_since_commit_reads_commits_as_utc_in_any_session_zone(spark):
             assert [r.source_file for r in got] == ["late.csv"], zone
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_gaps_end_with_the_last_day_of_any_feed(spark):
+    names = ["a_trips_20240228.csv", "a_trips_20240302.csv", "a_trips_20240302 (1).csv", "b_trips_20240304.csv", "a_trips_20240230.csv",
+             "c_trips_x_trips_20240101.csv", "notes.csv"]
+    found = files.delivery_gaps(spark.createDataFrame([(n,) for n in names], "source_file string")).collect()
+    day = dt.date
+    assert sorted(map(tuple, found)) == [("a", day(2024, 2, 29), day(2024, 3, 1), 2), ("a", day(2024, 3, 3), day(2024, 3, 4), 2)]

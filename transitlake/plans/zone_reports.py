@@ -187,17 +187,6 @@ INGEST_RUN_SUMMARY_SQL = (
 )
 
 
-def raw_files_with_ages(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    """Inventory with ages (path, source_file, size, modified_at, age_days)."""
-    return files.with_age(_inventory(spark, root), as_of).select(
-        "path", "source_file", "size", "modified_at", "age_days"
-    )
-
-
-def ledger_names(spark: SparkSession, root: str) -> DataFrame:
-    return ingest_ledger(spark, root).select(F.col("source_file"))
-
-
 def delivery_lateness(spark: SparkSession, root: str) -> DataFrame:
     """Raw deliveries with their service day and hours uploaded after the day ended."""
     return files.delivery_lateness(zone_listing(spark, root), ZONES)
@@ -209,3 +198,19 @@ DELIVERY_LATENESS_SQL = (
     "(modification_time - epoch_ms(CAST(service_day + 1 AS TIMESTAMP))) / 3600000.0 AS hours_late "
     "FROM i WHERE service_day IS NOT NULL"
 )
+
+
+def feed_delivery_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of service days without any file of a feed, up to the last day that any feed delivered."""
+    return files.delivery_gaps(_inventory(spark, root).select("source_file"))
+
+
+FEED_DELIVERY_GAPS_SQL = (
+    "WITH n AS (SELECT split_part(source_file, '_trips_', 1) AS feed, "
+    "substr(source_file, strpos(source_file, '_trips_') + 7, 8) AS digits "
+    f"FROM ({INVENTORY_SQL}) WHERE contains(source_file, '_trips_')), "
+    "d AS (SELECT DISTINCT feed, TRY_STRPTIME(digits, '%Y%m%d')::DATE AS day FROM n WHERE regexp_full_match(digits, '[0-9]{8}')), "
+    "g AS (SELECT feed, day + 1 AS first_day, coalesce(lead(day) OVER (PARTITION BY feed ORDER BY day), "
+    "(SELECT max(day) FROM d) + 1) - 1 AS last_day FROM d WHERE day IS NOT NULL) "
+    "SELECT feed, first_day, last_day, CAST(last_day - first_day + 1 AS INTEGER) AS days FROM g WHERE last_day >= first_day"
+)
