@@ -86,34 +86,42 @@ def group_mean(df: DataFrame, column: str = "Passengers", by: str | Sequence[str
 
 
 def with_group_mean(df: DataFrame, column: str = "Passengers", by: str | Sequence[str] = "source_file",
-                    name: str = "_group_mean", row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Attach each row's group mean of ``column``; groups with a null key get a null mean."""
+                    name: str = "_group_mean", row_limit: int = BROADCAST_ROW_LIMIT,
+                    mean_of: DataFrame | None = None) -> DataFrame:
+    """Attach each row's group mean of ``column``; groups with a null key get a null mean.
+
+    Means are taken over ``mean_of`` if it is given, else over ``df`` itself.
+    """
     keys = [by] if isinstance(by, str) else list(by)
-    means = group_mean(df.select(*keys, column), column, keys, name)
+    means = group_mean((df if mean_of is None else mean_of).select(*keys, column), column, keys, name)
     return join_lookup(df, means, keys, "left", row_limit)
 
 
 def peak_flag(df: DataFrame, column: str = "Passengers", by: str | Sequence[str] = "source_file",
-              name: str = "HeureDePointe", row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+              name: str = "HeureDePointe", row_limit: int = BROADCAST_ROW_LIMIT,
+              mean_of: DataFrame | None = None) -> DataFrame:
     """Add a non-null boolean: load strictly above the mean load of its own file."""
-    out = with_group_mean(df, column, by, "_group_mean", row_limit)
+    out = with_group_mean(df, column, by, "_group_mean", row_limit, mean_of)
     return out.withColumn(name, above(F.col(column), F.col("_group_mean"))).drop("_group_mean")
 
 
 def peak_labels(df: DataFrame, column: str = "Passengers", by: str | Sequence[str] = "source_file",
-                name: str = "HeureDePointe", row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                name: str = "HeureDePointe", row_limit: int = BROADCAST_ROW_LIMIT,
+                mean_of: DataFrame | None = None) -> DataFrame:
     """Add 'peak' / 'off-peak': load strictly above the mean load of its own file."""
-    out = with_group_mean(df, column, by, "_group_mean", row_limit)
+    out = with_group_mean(df, column, by, "_group_mean", row_limit, mean_of)
     return out.withColumn(name, peak_label(F.col(column), F.col("_group_mean"))).drop("_group_mean")
 
 
 def enrich_trips(df: DataFrame, by: str | Sequence[str] = "source_file", repair: bool = True,
-                 peak: str = "label", row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                 peak: str = "label", row_limit: int = BROADCAST_ROW_LIMIT,
+                 mean_of: DataFrame | None = None) -> DataFrame:
     """Clean and enrich trip rows; one output row per input row.
 
     ``repair`` turns unreadable arrivals into 00:00 (otherwise they become
     null). ``peak`` is ``"label"`` for 'peak' / 'off-peak' text or ``"flag"``
-    for a boolean. Columns other than the clocks and ``Date`` pass through, so
+    for a boolean; ``mean_of`` holds the rows behind a file's mean load if these
+    are more than ``df``. Columns other than the clocks and ``Date`` pass through, so
     extra delivered columns survive.
     """
     if peak not in ("label", "flag"):
@@ -131,6 +139,6 @@ def enrich_trips(df: DataFrame, by: str | Sequence[str] = "source_file", repair:
     }).drop(_DEP_MIN, _ARR_MIN, "_arr_out")
     if "Date" in df.columns:
         derived = derived.drop(F.col("`Date`"))
-    marked = (peak_flag if peak == "flag" else peak_labels)(derived, "Passengers", by, "HeureDePointe", row_limit)
+    marked = (peak_flag if peak == "flag" else peak_labels)(derived, "Passengers", by, "HeureDePointe", row_limit, mean_of)
     others = [c for c in marked.columns if c not in DERIVED_COLUMNS]
     return marked.select(*others, *DERIVED_COLUMNS)

@@ -262,18 +262,22 @@ def delivery_lateness(listing: DataFrame, zones: Zones) -> DataFrame:
     )
 
 
-def delivery_gaps(names: DataFrame) -> DataFrame:
-    """Longest runs of service days for which a feed has no file: ``feed``, ``first_day``, ``last_day``, ``days``.
-
-    Feed and service day stand in the file name, as ``<feed>_trips_<YYYYMMDD>``;
-    other names are left out. A feed's period begins with its own first day
-    and ends with the last day of any feed, so one that stopped is reported.
-    """
+def with_feed_day(names: DataFrame) -> DataFrame:
+    """Add ``feed`` and ``service_day`` from file names like ``<feed>_trips_<YYYYMMDD>``; other files are left out."""
     name = F.col("source_file")
     feed = F.substring_index(name, "_trips_", 1)
     digits = F.substring(name, F.length(feed) + F.lit(8), F.lit(8))
     named = names.where(name.contains("_trips_") & digits.rlike(r"^[0-9]{8}\z"))
-    days = named.select(feed.alias("feed"), F.try_to_date(digits, "yyyyMMdd").alias("day")).where("day is not null").distinct()
+    return named.withColumns({"feed": feed, "service_day": F.try_to_date(digits, "yyyyMMdd")}).where("service_day is not null")
+
+
+def delivery_gaps(names: DataFrame) -> DataFrame:
+    """Longest runs of service days for which a feed has no file: ``feed``, ``first_day``, ``last_day``, ``days``.
+
+    A feed's period begins with its own first day and ends with the last day
+    of any feed, so one that stopped is reported.
+    """
+    days = with_feed_day(names).select("feed", F.col("service_day").alias("day")).distinct()
     last = days.agg(F.max("day")).first()[0]
     following = F.coalesce(F.lead("day").over(Window.partitionBy("feed").orderBy("day")), F.date_add(F.lit(last).cast("date"), 1))
     gaps = days.select("feed", F.date_add("day", 1).alias("first_day"), F.date_sub(following, 1).alias("last_day"))
