@@ -26,9 +26,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from transitlake.functions.labels import delay_category
-from transitlake.operators import enrich, quality
+from transitlake.operators import enrich, quality, reports
+from transitlake.plans.csv_reports import write_lines
 from transitlake.schema import ENRICHED_COLUMNS, TRIP_COLUMNS, TRIP_FILE_SCHEMA
-from transitlake.sources import csv_text, trip_files
+from transitlake.sources import trip_files
 
 # Files older than the newest seen are still read (the default skips files
 # more than a week older than the newest one).
@@ -76,12 +77,7 @@ def _run(agg: DataFrame, result_path: str, checkpoint: str, available_now: bool)
 def route_stats_stream(trips: DataFrame, result_path: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
     """Keep the route report current in ``result_path``."""
-    agg = trips.groupBy("Route").agg(
-        F.avg("Delay").alias("RetardMoyen"),
-        F.avg("Passengers").alias("NombrePassagersMoyen"),
-        F.count(F.lit(1)).alias("NombreTotalVoyages"),
-    )
-    return _run(agg, result_path, checkpoint, available_now)
+    return _run(reports.route_stats(trips), result_path, checkpoint, available_now)
 
 
 def null_profile_stream(trips: DataFrame, result_path: str, checkpoint: str,
@@ -123,11 +119,7 @@ def csv_ingest_stream(lines: DataFrame, typed_dir: str, quarantine_dir: str, che
     replayed micro-batch rewrites the same rows instead of adding copies.
     """
     def type_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = csv_text.parse_lines(batch)
-        (csv_text.typed_rows(parsed).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("source_file").parquet(typed_dir))
-        (csv_text.refused_lines(parsed).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("source_file").parquet(quarantine_dir))
+        write_lines(batch, typed_dir, quarantine_dir)
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(type_batch)
     if available_now:
