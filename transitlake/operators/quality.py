@@ -71,38 +71,32 @@ def file_quality_summary(df: DataFrame, by: str = "source_file") -> DataFrame:
     rows; bad_departures / bad_arrivals (present but unreadable clocks);
     null_passengers; null_delay; late_rows (a non-null Date earlier than the
     file's most frequent Date, ties going to the later date); repeated_rows
-    (rows minus distinct rows); mean_passengers. Each part is a per-file (or
-    per-file-and-date) aggregation; the parts are joined on the file name,
-    one row per file each.
+    (rows minus distinct rows); mean_passengers. Rows are read and shuffled
+    once, as distinct rows with their number of copies; the rest runs over one
+    row per file and date.
     """
-    base = df.groupBy(by).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(clock.is_unreadable("DepartureTime")).alias("bad_departures"),
-        F.count_if(clock.is_unreadable("ArrivalTime")).alias("bad_arrivals"),
-        F.count_if(F.col("Passengers").isNull()).alias("null_passengers"),
-        F.count_if(F.col("Delay").isNull()).alias("null_delay"),
-        F.avg("Passengers").alias("mean_passengers"),
+    n = F.col("_copies")
+    total = lambda condition: F.sum(F.when(condition, n).otherwise(0))
+    distinct = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+    per_day = distinct.groupBy(by, "Date").agg(
+        F.sum(n).alias("rows"),
+        total(clock.is_unreadable("DepartureTime")).alias("bad_departures"),
+        total(clock.is_unreadable("ArrivalTime")).alias("bad_arrivals"),
+        total(F.col("Passengers").isNull()).alias("null_passengers"),
+        total(F.col("Delay").isNull()).alias("null_delay"),
+        F.sum(n - 1).alias("repeated_rows"),
+        F.sum(F.col("Passengers") * n).alias("_passengers"),
     )
-    per_day = df.where(F.col("Date").isNotNull()).groupBy(by, "Date").agg(F.count(F.lit(1)).alias("_n"))
     # The largest (count, date) pair is the most frequent date, ties to the later one.
-    modes = per_day.groupBy(by).agg(F.max(F.struct("_n", "Date"))["Date"].alias("_mode"))
-    late = (
-        per_day.join(modes, by, "inner")
-        .groupBy(by)
-        .agg(F.sum(F.when(F.col("Date") < F.col("_mode"), F.col("_n")).otherwise(F.lit(0))).alias("late_rows"))
-    )
-    distinct = (
-        df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_c"))
-        .groupBy(by).agg(F.sum(F.col("_c") - 1).alias("repeated_rows"))
-    )
-    return (
-        base.join(late, by, "left").join(distinct, by, "left")
-        .select(
-            by, "rows", "bad_departures", "bad_arrivals", "null_passengers", "null_delay",
-            F.coalesce(F.col("late_rows"), F.lit(0)).cast("long").alias("late_rows"),
-            F.coalesce(F.col("repeated_rows"), F.lit(0)).cast("long").alias("repeated_rows"),
-            "mean_passengers",
-        )
+    dated = F.when(F.col("Date").isNotNull(), F.struct("rows", "Date"))
+    days = per_day.withColumn("_mode", F.max(dated).over(Window.partitionBy(by))["Date"])
+    counts = ("bad_departures", "bad_arrivals", "null_passengers", "null_delay")
+    return days.groupBy(by).agg(
+        F.sum("rows").alias("rows"),
+        *[F.sum(c).alias(c) for c in counts],
+        F.sum(F.when(F.col("Date") < F.col("_mode"), F.col("rows")).otherwise(0)).alias("late_rows"),
+        F.sum("repeated_rows").alias("repeated_rows"),
+        (F.sum("_passengers") / F.nullif(F.sum(F.col("rows") - F.col("null_passengers")), F.lit(0))).alias("mean_passengers"),
     )
 
 
