@@ -31,17 +31,29 @@ def local_path(uri: str) -> str | None:
     return None
 
 
+def split_uri(uri: str) -> tuple[str, str]:
+    """The storage (``scheme://authority/``) and the plain path in it; only the storage is a URI.
+
+    File names are taken as they are: spaces, accents, ``+``, ``%``, ``?`` and ``#`` have no other meaning.
+    """
+    scheme, rest = uri.split("://", 1)
+    authority, _, path = rest.partition("/")
+    return f"{scheme}://{authority}/", path
+
+
 def _filesystem(uri: str):
     from pyarrow import fs
 
     local = local_path(uri)
     if local is not None:
         return fs.LocalFileSystem(), local
-    return fs.FileSystem.from_uri(uri)
+    storage, path = split_uri(uri)
+    filesystem, base = fs.FileSystem.from_uri(storage)
+    return filesystem, f"{base.rstrip('/')}/{path}" if base else path
 
 
-def _same_bytes(filesystem, a: str, b: str) -> bool:
-    with filesystem.open_input_stream(a) as fa, filesystem.open_input_stream(b) as fb:
+def _same_bytes(source_fs, a: str, target_fs, b: str) -> bool:
+    with source_fs.open_input_stream(a) as fa, target_fs.open_input_stream(b) as fb:
         while True:
             ca, cb = fa.read(_CHUNK), fb.read(_CHUNK)
             if ca != cb:
@@ -51,21 +63,24 @@ def _same_bytes(filesystem, a: str, b: str) -> bool:
 
 
 def copy_one(source: str, destination: str) -> tuple[int, str]:
-    """Copy one file; returns (bytes at the destination, 'copied' or 'already_archived')."""
+    """Copy one file; returns (bytes at the destination, 'copied' or 'already_archived').
+
+    Source and destination may be on different filesystems.
+    """
     from pyarrow import fs
 
-    filesystem, src = _filesystem(source)
-    _, dst = _filesystem(destination)
-    info = filesystem.get_file_info(src)
+    source_fs, src = _filesystem(source)
+    filesystem, dst = _filesystem(destination)
+    info = source_fs.get_file_info(src)
     if info.type != fs.FileType.File:
         raise FileNotFoundError(source)
     existing = filesystem.get_file_info(dst)
-    if existing.type == fs.FileType.File and existing.size == info.size and _same_bytes(filesystem, src, dst):
+    if existing.type == fs.FileType.File and existing.size == info.size and _same_bytes(source_fs, src, filesystem, dst):
         return int(existing.size), "already_archived"
     parent = dst.rsplit("/", 1)[0]
     filesystem.create_dir(parent, recursive=True)
     temp = f"{parent}/._copying-{uuid.uuid4().hex}"
-    with filesystem.open_input_stream(src) as fin, filesystem.open_output_stream(temp) as fout:
+    with source_fs.open_input_stream(src) as fin, filesystem.open_output_stream(temp) as fout:
         while True:
             chunk = fin.read(_CHUNK)
             if not chunk:
