@@ -6,12 +6,18 @@ from typing import NamedTuple
 
 
 class Signature(NamedTuple):
-    """``keyword`` is a plain text that every match of ``pattern`` contains."""
+    """``keyword`` is a plain text that every match of ``pattern`` contains.
+
+    ``cue`` is a pattern found at the start of a word in every match; it tells
+    texts that may hold a notice from all others. Without one, the keyword must
+    start a word and is the cue.
+    """
 
     label: str
     keyword: str
     pattern: str
     confidence: float
+    cue: str = ""
 
 
 # Phrases that always count, whatever other signatures say.
@@ -74,13 +80,13 @@ NAMES = (
     ("odbl", "open database", r"open database license"),
 )
 
-# Ways of applying a license, the surest first.
+# Ways of applying a license, the surest first, each with its cue.
 USES = (
-    (r"spdx license identifier {}", 1.0),
-    (r"licen[cs]ed under (?:the )?(?:terms of )?(?:the )?{}(?: licen[cs]e)?", 0.95),
-    (r"(?:released|distributed|available|published|provided) under (?:the )?(?:terms of )?(?:the )?{}(?: licen[cs]e)?", 0.9),
-    (r"under (?:the )?(?:terms of )?(?:the )?{} licen[cs]e", 0.8),
-    (r"licen[cs]e (?:is )?{}", 0.7),
+    (r"spdx license identifier {}", 1.0, "licen[cs]e"),
+    (r"licen[cs]ed under (?:the )?(?:terms of )?(?:the )?{}(?: licen[cs]e)?", 0.95, "licen[cs]e"),
+    (r"(?:released|distributed|available|published|provided) under (?:the )?(?:terms of )?(?:the )?{}(?: licen[cs]e)?", 0.9, "(?:released|distributed|available|published|provided) under"),
+    (r"under (?:the )?(?:terms of )?(?:the )?{} licen[cs]e", 0.8, "licen[cs]e"),
+    (r"licen[cs]e (?:is )?{}", 0.7, "licen[cs]e"),
 )
 
 # Notices that don't name their license.
@@ -96,5 +102,5 @@ NOTICES = (
 def signatures() -> list[Signature]:
     """All signatures by priority: each use of each name, longer names first, then notices."""
     names = sorted(NAMES, key=lambda n: -len(n[2]))
-    used = [Signature(label, keyword, use.format(name), confidence) for use, confidence in USES for label, keyword, name in names]
+    used = [Signature(label, keyword, use.format(name), confidence, cue) for use, confidence, cue in USES for label, keyword, name in names]
     return used + list(NOTICES)

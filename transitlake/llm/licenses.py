@@ -1,7 +1,7 @@
 """License scans: ordered signature rules over the words of every text.
 
-A text is searched only if it holds a word that every license notice has, and
-by each signature only if it holds the signature's keyword. Of overlapping
+A text is searched only if it holds the cue of some signature, and by each
+signature only if it holds the signature's keyword. Of overlapping
 detections, one that lies within the place of another of higher priority is
 dropped, so that "GNU Lesser General Public License" is not also reported as
 a GPL.
@@ -19,8 +19,6 @@ from transitlake.llm.tables import read_table
 from transitlake.llm.text_spans import match_spans, no_spans
 
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-# Every signature and phrase contains one of these.
-_GATE = r"(?i)licen[cs]e|\bcc by|spdx|permission (?:is hereby granted|to use)|redistribution and use|public domain|rights reserved"
 
 
 def spaced_words(text: Column) -> Column:
@@ -28,6 +26,12 @@ def spaced_words(text: Column) -> Column:
     return F.concat(F.lit(" "), F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), _BETWEEN_WORDS, " ")), F.lit(" "))
 
 
+def gate(rules: Sequence[Signature]) -> str:
+    """Pattern found in every text, as spaced words of any case, that one of ``rules`` or a fixed phrase can match."""
+    cues = dict.fromkeys([r.cue or r.keyword for r in rules] + [phrase for _, phrase in PHRASES])
+    return f"(?i) (?:{'|'.join(cues)})"
+
+
 def _word_number(line: Column, start: Column) -> Column:
     """Number of the word that starts at a character of ``line``."""
     before = F.substring(line, F.lit(1), start.cast("int"))
@@ -62,7 +66,7 @@ def scan(docs: DataFrame, text: str = "text", rules: Sequence[Signature] | None
     words = docs.withColumn("_line", spaced_words(F.col(text)))
     words = words.withColumn("n_words", F.when(line == "  ", 0).otherwise(F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) - 1).cast("long"))
     # From here on only texts that can hold a notice keep their line.
-    words = words.withColumn("_line", F.when(line.rlike(_GATE), lower))
+    words = words.withColumn("_line", F.when(line.rlike(gate(rules)), lower))
     fixed = [match_spans(line, f"(?<= ){phrase}(?= )", label, i) for i, (label, phrase) in enumerate(PHRASES)]
     counted = lambda spans: F.transform(spans, lambda s: F.struct(
         _word_number(line, s["start"]).cast("long").alias("start"), s["rank"].alias("rank"),
