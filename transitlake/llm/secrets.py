@@ -39,12 +39,22 @@ class Rule:
         return f"{self.kind}@{self.version}"
 
 
+# A private key ends with its END line. Where that is missing, it ends with the
+# last of the header lines and long base64 runs that follow, a shorter last line
+# and a checksum included. Repeats are possessive, so keys may have any length.
+_KEY_GAP = r"""(?:\\[nrt]|[\s"'+,>#*|\\])*+"""
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+    rf"|(?:{_KEY_GAP}(?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset|MessageID): [^\r\n\\]*+)*+"
+    rf"(?:(?:{_KEY_GAP}[A-Za-z0-9+/=]{{16,}}+)++(?:{_KEY_GAP}[A-Za-z0-9+/]++=*+(?![^\r\n\\\"']))?+(?:{_KEY_GAP}=[A-Za-z0-9+/]{{4}}+)?+)?+)")
+
 RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20, "AKIA"),
     # Shorter runs of these characters are never secrets, so the length stands in the pattern.
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private-key", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----", keyword="PRIVATE KEY"),
+    Rule("private-key", _PRIVATE_KEY, keyword="PRIVATE KEY", version=2),
     Rule("web-token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}", keyword="eyJ"),
     Rule("code-host-token", r"gh[oprsu]_[A-Za-z0-9]{36,}", keyword="gh"),
     Rule("chat-token", r"xox[abprs]-[A-Za-z0-9-]{10,}", keyword="xox"),
