@@ -27,7 +27,9 @@ RULES = (
     ("allow", "com", "/fr/"),
     ("block", "com", "/de/"),
 )
-_PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
+_PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
+# Parameters that only record where a visitor came from.
+_TRACKING = r"(?i)(?<![^&])(?:utm_[^=&]*|gclid|dclid|fbclid|msclkid|yclid|mc_[ce]id)(?:=[^&]*)?(?:&|$)"
 
 
 def host_of(url: Column) -> Column:
@@ -41,12 +43,13 @@ def path_of(url: Column) -> Column:
 
 
 def address_of(url: Column) -> Column:
-    """Host and path: scheme, query, fragment and closing slashes don't tell pages apart."""
-    return F.rtrim(F.concat(host_of(url), path_of(url)), F.lit("/"))
+    """Host, path and query: scheme, fragment, closing slashes of the path and tracking parameters don't tell pages apart."""
+    query = F.rtrim(F.regexp_replace(F.coalesce(F.regexp_extract(url, _PARTS, 3), F.lit("")), _TRACKING, ""), F.lit("&"))
+    return F.concat(F.rtrim(F.concat(host_of(url), path_of(url)), F.lit("/")), F.when(query == "", "").otherwise(F.concat(F.lit("?"), query)))
 
 
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """Redirect and canonical links that pages declare: addresses ``source`` and ``target``.
+    """Redirect and canonical links that pages declare: URLs ``source`` and ``target``.
 
     Read from ``<link rel="canonical">`` and ``<meta http-equiv="refresh">``.
     Targets are absolute or begin with a slash; others are ignored.
@@ -55,10 +58,10 @@ def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
     # The cheap test spares nearly all pages the search for tags.
     declared = pages.filter(F.col(html).rlike("(?i)canonical|http-equiv")).select(F.col(url).alias("url"), F.explode(tags).alias("tag"))
     target = F.regexp_extract("tag", r"(?is)\b(?:href\s*=\s*[\"']?|url\s*=\s*[\"']?)([^\"'\s>]+)", 1)
+    target = F.regexp_replace(target, "(?i)&(?:amp|#38|#x26);", "&")
     absolute = F.when(target.startswith("//"), F.concat(F.lit("http:"), target)).when(
         target.startswith("/"), F.concat(F.lit("http://"), host_of(F.col("url")), target)).otherwise(target)
-    links = declared.select(address_of(F.col("url")).alias("source"), address_of(absolute).alias("target"))
-    return links.filter("source <> '' and target <> ''")
+    return declared.select(F.col("url").alias("source"), absolute.alias("target"))
 
 
 def _longest_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
@@ -79,25 +82,31 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str, str]] | DataFrame =
     ``rules`` holds verdict, host and path beginning; of equal ones that
     disagree, allow wins. ``redirects`` may add further links between URLs, in
     columns ``source`` and ``target``. A null url, or one without ``://``, has
-    an empty host and path and no aliases. Repeated rows stay repeated.
+    an empty host and path and no aliases. Rules also decide on aliases that are
+    not among ``pages``. Repeated rows stay repeated.
     """
     spark = pages.sparkSession
     if not isinstance(rules, DataFrame):
         rules = spark.createDataFrame(list(rules), "verdict string, rule_host string, begins string")
     rule = F.concat("rule_host", "begins")
     rules = rules.select("rule_host", "begins", rule.alias("rule"), F.length(rule).alias("size"), (F.col("verdict") == "allow").alias("allowed"))
-    slim = pages.select(F.col(page_id).alias("page_id"), host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"),
-                        address_of(F.col(url)).alias("address"))
-    ruled = stored(_longest_rules(slim, rules), "ruled-pages")
     links = spark.createDataFrame([], "source string, target string") if html is None else page_links(pages, url, html)
     if redirects is not None:
-        links = links.union(redirects.select(address_of(F.col("source")), address_of(F.col("target"))))
-    aliases = connected_components(links, "source", "target").withColumnsRenamed({"node": "address", "component": "aliases"})
+        links = links.union(redirects.select("source", "target"))
+    links = stored(links, "page-links")
+    places = lambda link: (host_of(link).alias("host"), path_of(link).alias("path"), address_of(link).alias("address"))
+    slim = pages.select(F.col(page_id).alias("page_id"), *places(F.col(url)), F.lit(True).alias("is_page"))
+    ends = links.select(F.explode(F.array("source", "target")).alias("link")).distinct()
+    ends = ends.select(F.lit(None).cast(slim.schema["page_id"].dataType).alias("page_id"), *places(F.col("link")), F.lit(False).alias("is_page"))
+    ruled = stored(_longest_rules(slim.union(ends), rules), "ruled-pages")
+    edges = links.select(address_of(F.col("source")).alias("source"), address_of(F.col("target")).alias("target"))
+    aliases = (connected_components(edges.filter("source <> '' and target <> ''"), "source", "target")
+               .withColumnsRenamed({"node": "address", "component": "aliases"}))
     grouped = ruled.join(aliases, "address", "left").withColumn("aliases", F.coalesce("aliases", "address"))
     decided = (grouped.filter("ruling is not null and address <> ''").groupBy("aliases")
                .agg(F.max("ruling.allowed").alias("alias_allowed")))
     allowed = F.coalesce("ruling.allowed", "alias_allowed", F.lit(True))
-    return grouped.join(decided, "aliases", "left").select(
+    return grouped.filter("is_page").join(decided, "aliases", "left").select(
         "page_id", "host", "path", "ruling.rule", F.when(allowed, "allow").otherwise("block").alias("verdict"))
 
 
