@@ -48,20 +48,34 @@ def address_of(url: Column) -> Column:
     return F.concat(F.rtrim(F.concat(host_of(url), path_of(url)), F.lit("/")), F.when(query == "", "").otherwise(F.concat(F.lit("?"), query)))
 
 
+def resolved(link: Column, page: Column) -> Column:
+    """Absolute URL of a link on a page, whose URL up to the last slash of its path is where relative links start."""
+    site, path = F.concat(F.lit("http://"), host_of(page)), path_of(page)
+    folder = F.when(path.contains("/"), F.regexp_extract(path, "(?s)^.*/", 0)).otherwise("/")
+    url = (F.when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), link).when(link.startswith("//"), F.concat(F.lit("http:"), link))
+           .when(link.startswith("/"), F.concat(site, link)).when(link.startswith("#"), page)
+           .when(link.startswith("?"), F.concat(site, path, link)).otherwise(F.concat(site, folder, link)))
+    # Steps like "." and ".." are taken; the first part is the empty text before the path's first slash.
+    parts = F.split(F.regexp_replace(path_of(url), r"/\.\.?$", "$0/"), "/")
+    walked = F.aggregate(parts, F.array().cast("array<string>"), lambda done, part: F.when(part == ".", done).when(
+        part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).otherwise(F.concat(done, F.array(part))))
+    around = lambda k: F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)[^?#]*(.*)$", k)
+    return F.when(path_of(url).rlike(r"/\.\.?(?:/|$)"), F.concat(around(1), F.array_join(walked, "/"), around(2))).otherwise(url)
+
+
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Redirect and canonical links that pages declare: URLs ``source`` and ``target``.
 
     Read from ``<link rel="canonical">`` and ``<meta http-equiv="refresh">``.
-    Targets are absolute or begin with a slash; others are ignored.
+    Relative targets are resolved against the page's own URL.
     """
     tags = F.regexp_extract_all(html, F.lit(r"(?is)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>|<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>"), F.lit(0))
     # The cheap test spares nearly all pages the search for tags.
     declared = pages.filter(F.col(html).rlike("(?i)canonical|http-equiv")).select(F.col(url).alias("url"), F.explode(tags).alias("tag"))
     target = F.regexp_extract("tag", r"(?is)\b(?:href\s*=\s*[\"']?|url\s*=\s*[\"']?)([^\"'\s>]+)", 1)
     target = F.regexp_replace(target, "(?i)&(?:amp|#38|#x26);", "&")
-    absolute = F.when(target.startswith("//"), F.concat(F.lit("http:"), target)).when(
-        target.startswith("/"), F.concat(F.lit("http://"), host_of(F.col("url")), target)).otherwise(target)
-    return declared.select(F.col("url").alias("source"), absolute.alias("target"))
+    named = declared.select("url", target.alias("target")).filter("target <> ''")
+    return named.select(F.col("url").alias("source"), resolved(F.col("target"), F.col("url")).alias("target"))
 
 
 def _longest_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
