@@ -22,16 +22,21 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id.
+    """One document of each near-duplicate group: the one with the smallest id, or any if none has an id.
 
-    Of rows that repeat an id, one stays. Rows without an id can't be told
-    apart by it and all stay.
+    Rows are told apart by id and text together, so texts that share an id, or
+    have none, are judged each by itself. Of rows that repeat both, one stays.
     """
-    groups = simhash_groups.near_duplicate_groups(docs)
-    first = groups.filter("doc_id = component_id").groupBy("doc_id").agg((F.count(F.lit(1)) > 1).alias("_repeated"))
-    chosen = join_lookup(docs, first, "doc_id").filter("doc_id is null or _repeated is not null")
-    single = chosen.filter("_repeated is null or not _repeated").select(docs.columns)
-    return single.union(chosen.filter("_repeated").dropDuplicates(["doc_id"]).select(docs.columns))
+    digest = F.unhex(F.sha2(F.concat_ws(":", F.coalesce(F.length(F.col("doc_id").cast("string")), F.lit(-1)), "doc_id", "text"), 256))
+    keyed = docs.withColumn("_row", digest)
+    # Rows without an id come last in the order of keys.
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("_row").alias("row"))
+    groups = simhash_groups.near_duplicate_groups(keyed.select(key.alias("_key"), "text"), "_key")
+    first = (groups.filter("doc_id.row = component_id.row").groupBy(F.col("doc_id.row").alias("_row"))
+             .agg((F.count(F.lit(1)) > 1).alias("_repeated")))
+    chosen = join_lookup(keyed, first, "_row", "inner")
+    single = chosen.filter("not _repeated").select(docs.columns)
+    return single.union(chosen.filter("_repeated").dropDuplicates(["_row"]).select(docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

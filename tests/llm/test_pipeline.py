@@ -29,3 +29,11 @@ def test_empty_documents_pass_all_stages(spark, odd):
     for name, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, odd)
         assert docs.count() == 0
+
+
+def test_copies_are_dropped_whatever_their_ids(spark, odd):
+    one, two, three = (" ".join(f"{word}{i * i}" for i in range(200)) for word in ("river", "stone", "cloud"))
+    rows = [(None, one), (None, one), (1, two), (1, three), (2, three), (3, two), (3, two), (None, two)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, odd).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == sorted([(one, None), (two, 1), (three, 1)])
