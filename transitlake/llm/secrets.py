@@ -58,7 +58,8 @@ RULES = (
     Rule("web-token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}", keyword="eyJ"),
     Rule("code-host-token", r"gh[oprsu]_[A-Za-z0-9]{36,}", keyword="gh"),
     Rule("chat-token", r"xox[abprs]-[A-Za-z0-9-]{10,}", keyword="xox"),
-    Rule("url-login", r"[a-z][a-z0-9+]{1,15}://[^\s/:@]{1,64}:[^\s/@]{3,64}@", keyword="://"),
+    # A login of any length holds no quotes or angle brackets, or it would run on through markup; a short one may.
+    Rule("url-login", r"""[a-z][a-z0-9+]{1,15}://(?:[^\s/:@"<>]*+:[^\s/@"<>]{3,}+@|[^\s/:@]{1,64}:[^\s/@]{3,64}@)""", keyword="://", version=2),
 )
 BASE_KINDS = ("assign", "access", "hex")
 REDACTED = "[secret removed]"
