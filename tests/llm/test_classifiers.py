@@ -81,3 +81,11 @@ def test_toxicity_of_held_out_documents(spark, larger, odd_docs):
     model = toxicity.train(odd_docs, spark.createDataFrame([], "doc_id long, toxic int"))
     scores = [r.score for r in toxicity.score(odd_docs, model).collect()]
     assert len(scores) == odd_docs.count() and all(0 <= s < 0.3 for s in scores)
+
+
+def test_without_known_languages_every_text_is_undetermined(spark, odd_docs):
+    unlabelled = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    model = language_id.train(unlabelled)
+    found = language_id.predict(unlabelled, model).select("lang_pred", "score", "accepted").distinct().collect()
+    assert [tuple(r) for r in found] == [("und", 0.0, False)]
+    assert language_id.predict(unlabelled.limit(0), language_id.train(unlabelled.limit(0))).count() == 0

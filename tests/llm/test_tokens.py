@@ -91,3 +91,10 @@ def test_edits_of_a_table(spark, odd_docs):
     assert len(rows) == odd_docs.count() and all(r.n == len(encode(r.text or "")) for r in rows)
     expected = [t[1:3] + " new " + t[4:] if t and len(t) > 4 else t for t in (r.text for r in odd_docs.collect())]
     assert Counter(r.text for r in rows) == Counter(expected)
+
+
+def test_ids_of_any_run_of_white_space_equal_those_of_the_tokenizers_library():
+    definition = tokens.read_definition(tokens.tokenizer_path())
+    encoder, library = tokens.encoder(definition), Tokenizer.from_str(definition)
+    for text in ("a" + " " * 1_500_000 + "b", "\n" * 1_100_000, "x " * 10 + "\t" * 600_000 + "<|endoftext|> y", "", "<|endoftext|>"):
+        assert encoder.encode(text) == library.encode(text, add_special_tokens=False).ids

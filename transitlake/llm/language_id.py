@@ -84,7 +84,7 @@ class LanguageModel:
                 if len(full):
                     summed[full, k] = np.add.reduceat(self.weights[:, k][buckets], starts[full]) / np.maximum(counts, 1)
             p = _softmax((summed + self.bias) * self.sharpness)
-            letters = _has_letter(texts)
+            letters = _has_letter(texts) & (self.languages != [UNDETERMINED])
             best = p.argmax(axis=1)
             langs += [self.languages[k] if ok else UNDETERMINED for k, ok in zip(best, letters)]
             scores.append(np.where(letters, p.max(axis=1), 0.0))
@@ -144,7 +144,8 @@ def train(docs: DataFrame, sample_rows: int = SAMPLE_ROWS, doc_id: str = "doc_id
     """Fit a model on at most ``sample_rows`` documents whose language is known.
 
     Only the subword counts of whole texts reach the driver, at most one number
-    per bucket and document. Rows without id, text or language are ignored.
+    per bucket and document. Rows without id, text or language are ignored;
+    a model that has no row to learn from finds every text ``und``.
     """
 
     @arrow_udf("struct<buckets: array<int>, shares: array<float>>")
@@ -164,7 +165,7 @@ def train(docs: DataFrame, sample_rows: int = SAMPLE_ROWS, doc_id: str = "doc_id
     rows = (known.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text"), F.col(lang).alias("_lang"))
             .join(F.broadcast(chosen), "_id").select(count("_text").alias("c"), "_lang").select("c.*", "_lang")).toArrow()
     if not rows.num_rows:
-        raise ValueError("no document with a known language to learn from")
+        return LanguageModel([UNDETERMINED], np.zeros((BUCKETS, 1)), np.zeros(1), 1.0, 1.0)
     shares = [(b.values.to_numpy(), s.values.to_numpy()) for b, s in zip(rows["buckets"], rows["shares"])]
     return fit(shares, rows["_lang"].to_pylist())
 
