@@ -1,6 +1,7 @@
 """Side-effecting cleaning jobs: outputs read back against reference SQL, plus file-level behaviour."""
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,3 +87,19 @@ def test_peak_mean_is_per_file_whatever_is_batched(spark):
     from transitlake.operators import enrich
     flags = {(r.source_file, r.Passengers): r.HeureDePointe for r in enrich.peak_flag(trips).collect()}
     assert flags == {("f1", 10): False, ("f1", 30): True, ("f2", 100): False, ("f2", 300): True}
+
+
+def test_any_text_comes_back_from_the_processed_zone(spark, tmp_path):
+    rng = random.Random(4)
+    text = lambda: "x" + "".join(rng.choice('ab ,"\n\r\\\t;\'#é') for _ in range(rng.randrange(12)))
+    rows = [(f"f{i % 3}.csv", None, text(), text(), "08:00", "08:30", i, text(), text(), 3) for i in range(500)]
+    back = ingest.clean_files(_trips(spark, rows), str(tmp_path / "processed"))
+    kept = ["source_file", "TransportType", "Route", "Passengers", "DepartureStation", "ArrivalStation"]
+    assert sorted(map(tuple, back.select(kept).collect())) == sorted((r[0], r[2], r[3], r[6], r[7], r[8]) for r in rows)
+
+
+def test_large_outputs_are_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(trip_files, "MAX_FILE_ROWS", 10)
+    back = ingest.clean_files(_trips(spark, [_row("f.csv", i) for i in range(95)]), str(tmp_path / "processed"))
+    assert back.count() == 95
+    assert len(list((tmp_path / "processed" / "source_file=f.csv").glob("*.csv"))) >= 10

@@ -118,10 +118,10 @@ def duration(departure_minutes: Column, arrival_minutes: Column) -> Column:
 # the stored text: two-digit clock, one-digit-hour clock, clock with seconds,
 # full date-time; anything else is 'other' and null is 'null'.
 FORMAT_PATTERNS = [
-    ("HH:mm", r"^([01][0-9]|2[0-3]):[0-5][0-9]$"),
-    ("H:mm", r"^[0-9]:[0-5][0-9]$"),
-    ("HH:mm:ss", r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"),
-    ("timestamp", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})?$"),
+    ("HH:mm", r"^([01][0-9]|2[0-3]):[0-5][0-9]\z"),
+    ("H:mm", r"^[0-9]:[0-5][0-9]\z"),
+    ("HH:mm:ss", r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"),
+    ("timestamp", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})?\z"),
 ]
 
 
