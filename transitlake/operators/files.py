@@ -262,13 +262,18 @@ def delivery_lateness(listing: DataFrame, zones: Zones) -> DataFrame:
     )
 
 
-def with_feed_day(names: DataFrame) -> DataFrame:
-    """Add ``feed`` and ``service_day`` from file names like ``<feed>_trips_<YYYYMMDD>``; other files are left out."""
-    name = F.col("source_file")
+def feed_and_day(name: Column) -> tuple[Column, Column]:
+    """Feed and service day from a file name like ``<feed>_trips_<YYYYMMDD>``; both null for other names."""
     feed = F.substring_index(name, "_trips_", 1)
     digits = F.substring(name, F.length(feed) + F.lit(8), F.lit(8))
-    named = names.where(name.contains("_trips_") & digits.rlike(r"^[0-9]{8}\z"))
-    return named.withColumns({"feed": feed, "service_day": F.try_to_date(digits, "yyyyMMdd")}).where("service_day is not null")
+    day = F.when(name.contains("_trips_") & digits.rlike(r"^[0-9]{8}\z"), F.try_to_date(digits, "yyyyMMdd"))
+    return F.when(day.isNotNull(), feed), day
+
+
+def with_feed_day(names: DataFrame) -> DataFrame:
+    """Add ``feed`` and ``service_day`` from file names like ``<feed>_trips_<YYYYMMDD>``; other files are left out."""
+    feed, day = feed_and_day(F.col("source_file"))
+    return names.withColumns({"feed": feed, "service_day": day}).where("service_day is not null")
 
 
 def delivery_gaps(names: DataFrame) -> DataFrame:
