@@ -77,3 +77,21 @@ def test_delivered_csv_stream_names_files_like_the_listing(spark, tmp_path):
     assert names == ["feed a+b%c é.csv"]
     assert spark.sql("SELECT Passengers FROM landed").first()[0] == 12
     assert F is not None
+
+
+def test_delivered_files_are_read_by_their_own_headers_once(spark, tmp_path):
+    raw, out, ckpt = tmp_path / "raw", str(tmp_path / "processed"), str(tmp_path / "ckpt")
+    raw.mkdir()
+    run = lambda: trip_stream.ingest_delivered_files(spark, str(raw), out, ckpt, max_files_per_trigger=1).awaitTermination()
+    (raw / "a {1}[x] +%é.csv").write_text(
+        "Date,TransportType,Route,DepartureTime,ArrivalTime,Passengers,DepartureStation,ArrivalStation,Delay\n"
+        "2024-01-05,Bus,B1,08:00,08:30,12,X,Y,3\n", encoding="utf-8")
+    run()
+    (raw / "b.csv").write_text(
+        "Delay,ArrivalStation,Operator,DepartureStation,Passengers,ArrivalTime,DepartureTime,Route,TransportType,Date\n"
+        '7,"Main\nstation",east,"A, B",40,23:10,22:50,T4,Tram,2024-01-06\n', encoding="utf-8")
+    run()
+    run()
+    found = trip_files.read_by_file(spark, out).select("source_file", "Route", "Passengers", "DepartureStation", "ArrivalStation", "Delay", "day", "Duration")
+    assert sorted(map(tuple, found.collect())) == [
+        ("a {1}[x] +%é.csv", "B1", 12, "X", "Y", 3, 5, "00:30"), ("b.csv", "T4", 40, "A, B", "Main\nstation", 7, 6, "00:20")]

@@ -18,6 +18,7 @@ and no row is counted twice.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +48,10 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
 
 def delivered_csv_stream(spark: SparkSession, raw_dir: str, sep: str = ",",
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Typed trips from delivered CSV files landing in ``raw_dir``, named by their file."""
+    """Typed trips from delivered CSV files landing in ``raw_dir``, named by their file.
+
+    All files must have the standard order of columns; :func:`ingest_delivered_files` takes any.
+    """
     df = file_stream(
         spark, raw_dir, TRIP_FILE_SCHEMA, "csv", max_files_per_trigger,
         header="true", sep=sep, enforceSchema="false",
@@ -111,6 +115,34 @@ def ingest_stream(trips: DataFrame, processed_dir: str, checkpoint: str,
     return writer.start()
 
 
+def _literal_path(path: str) -> str:
+    """A path in which characters with a meaning in path patterns stand for themselves."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def ingest_delivered_files(spark: SparkSession, raw_dir: str, processed_dir: str, checkpoint: str, max_files_per_trigger: int = 1000,
+                           available_now: bool = True) -> StreamingQuery:
+    """Clean every CSV file that lands in ``raw_dir`` once, its columns bound by its own header.
+
+    The stream only carries the names of new files; each batch of files is
+    then read like any other delivery, so columns may stand in any order,
+    quoted fields may hold line breaks and large files are read by many tasks.
+    """
+    schema = T.StructType.fromDDL("path string, modificationTime timestamp, length long, content binary")
+    arriving = file_stream(spark, raw_dir, schema, "binaryFile", max_files_per_trigger).select("path")
+
+    def clean_batch(batch: DataFrame, batch_id: int) -> None:
+        paths = [_literal_path(r.path) for r in batch.collect()]
+        if paths:
+            trips = trip_files.read_trip_files(batch.sparkSession, paths)
+            trip_files.write_by_file(enrich.enrich_trips(trips, repair=True, peak="flag").select(*ENRICHED_COLUMNS), processed_dir)
+
+    writer = arriving.writeStream.option("checkpointLocation", checkpoint).foreachBatch(clean_batch)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def csv_ingest_stream(lines: DataFrame, typed_dir: str, quarantine_dir: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
     """Type arriving delivered CSV text; refused lines go to the quarantine with a reason.
