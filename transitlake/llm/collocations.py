@@ -40,6 +40,8 @@ _TABLE_BITS = 27
 # Fingerprints and phrases that a task collects before it hands over their counts.
 _MOST_FINGERPRINTS = 1 << 21
 _MOST_PHRASES = 1 << 18
+# Text that is worked on at once: the larger, the fewer phrases are met again in the next batch.
+_BATCH_BYTES = 1 << 20
 # Parts into which each language's phrases are split to find their best ones.
 _RANK_PARTS = 64
 
@@ -136,7 +138,7 @@ class FrequentTable:
 def _read_runs(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[tuple[Runs, pa.Array]]:
     for batch in batches:
         language, at = batch.column(2).to_numpy().view(np.uint64), 0
-        for texts in chunks(batch.column(0)):
+        for texts in chunks(batch.column(0), _BATCH_BYTES):
             yield Runs(texts, language[at:at + len(texts)], bits), batch.column(1).slice(at, len(texts))
             at += len(texts)
 
@@ -220,7 +222,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int
     every, last = FrequentTable(), None
     for sizes, inner in ((range(1, 2), 0), (range(2, 3), 1), (range(3, max_words + 1), 2)):
         if sizes and sizes[0] <= max_words:
-            counts = stored(_count_fingerprints(texts, sizes, fingerprint_bits, inner, last), "fingerprints")
+            counts = _count_fingerprints(texts, sizes, fingerprint_bits, inner, last)
             last = FrequentTable()
             last.add(counts, min_count)
             every.words |= last.words
