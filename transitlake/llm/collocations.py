@@ -35,6 +35,8 @@ _WORD = ~(_BREAK | np.isin(_BYTES, list(b" \t")))
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
+# Short fingerprints are cheaper to shuffle. They only choose what is counted by its text in the end.
+FINGERPRINT_BITS = 40
 # The table of frequent fingerprints has 2**27 bits, or 16 MB.
 _TABLE_BITS = 27
 # Fingerprints and phrases that a task collects before it hands over their counts.
@@ -59,7 +61,7 @@ class Runs:
     ``bits`` shortens the fingerprints.
     """
 
-    def __init__(self, texts: Texts, languages: np.ndarray, bits: int = 64):
+    def __init__(self, texts: Texts, languages: np.ndarray, bits: int = FINGERPRINT_BITS):
         words = find_words(texts, _WORD)
         self.starts, self.ends = words.starts, words.ends
         self._lower = LOWER[texts.data]
@@ -212,7 +214,7 @@ def _count_phrases(texts: DataFrame, frequent: FrequentTable, max_words: int, bi
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS, text: str = "text",
-                     lang: str = "lang", fingerprint_bits: int = 64) -> DataFrame:
+                     lang: str = "lang", fingerprint_bits: int = FINGERPRINT_BITS) -> DataFrame:
     """All phrases of up to ``max_words`` words with at least ``min_count`` occurrences: ``lang``, ``size``, ``phrase``, ``n``.
 
     The row of each language with ``size`` 0 has the number of all its words.
@@ -239,7 +241,7 @@ def _best(rows: DataFrame, groups: list[Column], order: list[Column], n: int) ->
 
 
 def collocations(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS, per_language: int = PER_LANGUAGE,
-                 covered_percent: int = 100, text: str = "text", lang: str = "lang", fingerprint_bits: int = 64) -> DataFrame:
+                 covered_percent: int = 100, text: str = "text", lang: str = "lang", fingerprint_bits: int = FINGERPRINT_BITS) -> DataFrame:
     """The ``per_language`` phrases of each language that stand out most.
 
     A phrase of ``a`` occurrences is cut in two where its parts, with ``l`` and
