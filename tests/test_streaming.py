@@ -1,12 +1,15 @@
 """Streams over small made-up deliveries: final results equal the batch jobs, across restarts."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from tests.oracle import rows_of
 from transitlake.operators import enrich, quality, reports
+from transitlake.operators.files import Zones
 from transitlake.schema import ENRICHED_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA
 from transitlake.sources import trip_files
-from transitlake.streaming import trip_stream
+from transitlake.streaming import delivery_alarms, trip_stream
 
 ROWS = [
     ("f1.csv", None, "Bus", "B1", "08:00", "08:30", 10, "A", "B", 3),
@@ -95,3 +98,26 @@ def test_delivered_files_are_read_by_their_own_headers_once(spark, tmp_path):
     found = trip_files.read_by_file(spark, out).select("source_file", "Route", "Passengers", "DepartureStation", "ArrivalStation", "Delay", "day", "Duration")
     assert sorted(map(tuple, found.collect())) == [
         ("a {1}[x] +%é.csv", "B1", 12, "X", "Y", 3, 5, "00:30"), ("b.csv", "T4", 40, "A, B", "Main\nstation", 7, 6, "00:20")]
+
+
+def test_one_alarm_for_each_file_that_is_not_there_when_due(spark, tmp_path):
+    moment = lambda day, hour, minute=0: int(dt.datetime(2024, 1, day, hour, minute, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    landing, alarms, ckpt = str(tmp_path / "landing"), str(tmp_path / "alarms"), str(tmp_path / "ckpt")
+    schema = "path string, name string, size long, modification_time long"
+
+    def arrive(*files, as_of=None):
+        rows = [(f"/z/raw/{name}", name, 5, at) for name, at in files]
+        if rows:
+            spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+        stream = trip_stream.file_stream(spark, landing, delivery_schema, max_files_per_trigger=1)
+        delivery_alarms.overdue_alarms_stream(stream, Zones("/z"), alarms, ckpt, as_of=as_of).awaitTermination()
+        found = spark.read.schema(delivery_alarms.ALARM_SCHEMA).parquet(alarms).collect()
+        return sorted((r.feed, r.service_day.day) for r in found)
+
+    delivery_schema = spark.createDataFrame([], schema).schema
+    assert arrive(("a_trips_20240101.csv", moment(2, 6)), ("b_trips_20240101.csv", moment(2, 1)), ("_a_trips_20240102.csv", moment(2, 1))) == []
+    # b's second day is late by a minute, a's is missing altogether; the third day isn't due yet.
+    second = arrive(("b_trips_20240102.csv", moment(3, 6, 1)), ("a_trips_20240103.csv", moment(4, 1)), ("other.csv", moment(4, 2)))
+    assert second == [("a", 2), ("b", 2)]
+    assert arrive() == second
+    assert arrive(("a_trips_20240102 (1).csv", moment(4, 5)), as_of=dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)) == [("a", 2), ("b", 2), ("b", 3)]
