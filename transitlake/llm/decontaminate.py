@@ -1,15 +1,13 @@
 """Finding benchmark passages in training documents.
 
 A document leaks a benchmark item if one of its windows, as many words long as
-the item, has a weighted shingle similarity of 0.8 or more with it. Windows
-are compared by SimHash: the items' fingerprints are indexed by 8-bit blocks
-so that every pair within the radius is found, and the exact similarity of
-those pairs decides.
+the item, has a weighted shingle similarity of 0.8 or more with it.
 
 Sliding windows of every item's size over every document would be far too
 many. A window that reaches the threshold must share most of its shingles
-with the item, so only windows which hold that many of the item's shingles are
-fingerprinted; this drops no window that could qualify.
+with the item, so an index of the items' shingles finds the windows that can
+qualify. Of these, SimHash fingerprints and their 8-bit blocks rule out those
+beyond the radius, and the exact similarity of the rest decides.
 
 The benchmark is the small side: it is read in blocks of bounded size, each of
 which is sent to the tasks that read the documents. Documents are never

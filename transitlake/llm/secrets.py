@@ -88,7 +88,7 @@ def scan_unseen(versions: DataFrame, path: str, text: str, ledger: DataFrame | N
     append it to the ledger. Content without findings is recorded, too.
     """
     texts = versions.select(content_of(F.col(text)).alias("content"), F.xxhash64(path).alias("place"), F.coalesce(text, F.lit("")).alias("text"))
-    # One place stands for each content, so that only this small table is grouped and texts are never moved.
+    # One place stands for each content, so that only this small table is grouped; texts move only if it is too large to broadcast.
     chosen = texts.groupBy("content").agg(F.min("place").alias("place"))
     every = F.array(*[F.lit(r.key) for r in rules])
     if ledger is not None:
