@@ -8,8 +8,8 @@ and no row is counted twice.
 * Running reports (route report, null profile, delay categories) are
   streaming aggregations whose state has one row per group (routes,
   categories, or a single profile row). Each micro-batch publishes the full
-  current result by overwriting a result table, so the published table is
-  always whole and a replayed batch is harmless.
+  current result by overwriting a result table, so a replayed batch is
+  harmless. Readers can find the table gone while it is being replaced.
 * The ingest stream cleans each micro-batch with the batch job's operators.
   A file never spans micro-batches, so each file's mean load is complete in
   its batch; outputs are written per file with dynamic partition overwrite,
