@@ -3,14 +3,16 @@
 import datetime as dt
 import itertools
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck
-from transitlake.operators import arrival_repair, journeys, occupancy, patterns, segments
+from transitlake.operators import arrival_repair, column_rules, forecast, journeys, occupancy, patterns, segments
 from transitlake.plans import network_reports as nr
+from transitlake.plans.sql_fragments import clock_minutes_sql
 from transitlake.schema import TRIP_SCHEMA
 
 CASES = [
@@ -167,3 +169,76 @@ def test_delay_classes_by_hand(spark):
 def test_patterns_without_bad_rows_are_empty(spark):
     assert patterns.bad_clock_patterns(_trips(spark, [_trip("08:00", "08:30")])).count() == 0
     assert patterns.bad_clock_patterns(_trips(spark, [])).count() == 0
+
+
+def _brute_rules(trips, max_share=0.1):
+    """Every rule of one or two columns, counted one by one."""
+    trips, found = {t[1:] for t in trips}, {}
+    for size in (1, 2):
+        for fixed_by in itertools.combinations(range(9), size):
+            for fixed in set(range(9)) - set(fixed_by):
+                if any(((c,), fixed) in found for c in fixed_by if size == 2):
+                    continue
+                groups = defaultdict(Counter)
+                for t in trips:
+                    if None not in (key := tuple(t[c] for c in fixed_by)) and t[fixed] is not None:
+                        groups[key][t[fixed]] += 1
+                groups = [g for g in groups.values() if g.total() > 1]
+                values = sum(groups, Counter())
+                broken, chance = sum(g.total() - max(g.values()) for g in groups), values.total() - max(values.values(), default=0)
+                if chance > 0 and broken <= max_share * chance:
+                    found[fixed_by, fixed] = values.total(), broken, chance
+    name = TRIP_SCHEMA.names[1:].__getitem__
+    return {(tuple(map(name, a)), name(b), *counts) for (a, b), counts in found.items()}
+
+
+def test_column_rules_equal_a_count_of_every_rule(spark):
+    rng = random.Random(4)
+    rows = []
+    for i in range(600):
+        line, a = rng.randrange(8), rng.randrange(3)
+        kind = None if rng.random() < 0.02 else "Bus" if line < 5 or rng.random() < 0.02 else "Tram"
+        rows.append(_trip(f"0{a}:00", f"0{a}:{10 + line}", route=f"L{line}", kind=kind, day=DAY + dt.timedelta(rng.randrange(9)), passengers=rng.randrange(40),
+                          start="AB"[line % 2], end="CDE"[(line + a) % 3], delay=rng.choice([None, 1, 2])))
+    resent = [("again.csv", *r[1:]) for r in rows[:200]]
+    found = column_rules.column_rules(_trips(spark, rows + resent)).collect()
+    wanted = _brute_rules(rows)
+    assert {(tuple(r[0]), *r[1:]) for r in found} == wanted and len(found) == len(wanted)
+    assert {len(r[0]) for r in wanted} == {1, 2} and any(r[:2] == (("Route",), "TransportType") for r in wanted)
+    assert column_rules.column_rules(_trips(spark, [])).count() == 0
+
+
+def test_column_rules_of_stored_trips(spark, odd):
+    con, names, wanted = duck(odd), TRIP_SCHEMA.names[1:], {}
+    con.execute(f"CREATE TABLE trips AS SELECT DISTINCT {', '.join(names)} FROM trip_log")
+    for fixed_by in [*itertools.combinations(names, 1), *itertools.combinations(names, 2)]:
+        for fixed in set(names) - set(fixed_by) - {b for a, b in wanted if len(a) == 1 and a[0] in fixed_by}:
+            key = ", ".join(fixed_by)
+            rows, broken, most = con.execute(
+                f"WITH g AS (SELECT {key}, {fixed} AS v, count(*) AS n FROM trips WHERE {' AND '.join(f'{c} IS NOT NULL' for c in (*fixed_by, fixed))} GROUP BY ALL), "
+                f"k AS (SELECT v, n, max(n) OVER w AS top, row_number() OVER w AS i FROM g WINDOW w AS (PARTITION BY {key}) QUALIFY sum(n) OVER w > 1) "
+                "SELECT sum(n), sum(n) - sum(top) FILTER (i = 1), (SELECT max(m) FROM (SELECT sum(n) AS m FROM k GROUP BY v)) FROM k").fetchone()
+            if rows and rows > most and broken <= 0.1 * (rows - most):
+                wanted[fixed_by, fixed] = rows, broken, rows - most
+    found = nr.column_rules(spark, odd).collect()
+    assert {(tuple(r[0]), r[1]): tuple(r[2:]) for r in found} == wanted and len(found) == len(wanted) > 0
+
+
+def test_forecasts_beat_the_mean_of_the_route(spark, sf001):
+    found = nr.load_forecast(spark, sf001).toPandas()
+    past = duck(sf001).execute(
+        f"SELECT upper(trim(Route)) AS Route, sum(Passengers) AS load, count(*) AS n FROM trip_log WHERE Date < DATE '2024-06-01' AND Route IS NOT NULL "
+        f"AND Passengers BETWEEN 0 AND 2000 AND {clock_minutes_sql('DepartureTime')} IS NOT NULL GROUP BY 1").df()
+    simple = found["Route"].map(dict(zip(past["Route"], past["load"] / past["n"]))).fillna(past["load"].sum() / past["n"].sum())
+    error = lambda guess: ((guess - found["mean_load"]).abs() * found["trips"]).sum()
+    assert len(found) and error(found["forecast"]) < 0.9 * error(simple)
+
+
+def test_forecasts_by_hand(spark):
+    early, late = dt.date(2024, 5, 1), dt.date(2024, 6, 1)
+    past = [_trip("08:00", "", day=early, passengers=60), _trip("8:59", "", day=early, passengers=20, route=" b1"), _trip("08:10", "", day=early, passengers=9999)]
+    ahead = [_trip("08:30", "", day=late, passengers=p) for p in (10, 30)] + [_trip("09:00", "", day=late, passengers=7, route="new"), _trip("n/a", "", day=late)]
+    read = lambda rows: {tuple(r) for r in forecast.load_forecast(_trips(spark, rows), late).collect()}
+    assert read(past + ahead) == {("B1", late, 8, 2, 20.0, 40.0), ("NEW", late, 9, 1, 7.0, 40.0)}
+    assert read(ahead) == {("B1", late, 8, 2, 20.0, 0.0), ("NEW", late, 9, 1, 7.0, 0.0)}
+    assert read([]) == set()
