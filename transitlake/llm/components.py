@@ -15,10 +15,20 @@ from pyspark.sql import functions as F
 from transitlake.llm.tables import stored
 
 
-def _hand_over(edges: DataFrame, keep_self: bool) -> DataFrame:
-    """Link each ``b`` of a node ``a`` to the smallest of ``a`` and its neighbours."""
-    least = edges.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    handed = edges.join(least, "a")
+# A node with at least this share of all links is joined without a shuffle. There can be only so many of them.
+_HOT_SHARE = 1 / 1000
+
+
+def _hand_over(edges: DataFrame, hot_links: float, keep_self: bool) -> DataFrame:
+    """Link each ``b`` of a node ``a`` to the smallest of ``a`` and its neighbours.
+
+    Links of nodes with ``hot_links`` or more stay in the tasks that read them.
+    """
+    least = edges.groupBy("a").agg(F.min("b").alias("m"), F.count(F.lit(1)).alias("n")).select("a", F.least("a", "m").alias("m"), "n")
+    hot = least.where(F.col("n") >= hot_links).select("a", "m")
+    spread = edges.join(F.broadcast(hot), "a", "left")
+    rest = spread.where("m is null").drop("m").join(least.where(F.col("n") < hot_links).drop("n"), "a")
+    handed = spread.where("m is not null").unionByName(rest)
     if keep_self:
         moved = handed.select(F.explode(F.array("a", "b")).alias("b"), "m")
     else:
@@ -40,7 +50,8 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     while mark[0]:
         both = current.union(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
         # After the first step every edge points from a node to a smaller one.
-        current = stored(_hand_over(_hand_over(both, False), True), "edges")
+        hot_links = max(2, 2 * mark[0] * _HOT_SHARE)
+        current = stored(_hand_over(_hand_over(both, hot_links, False), hot_links, True), "edges")
         last, mark = mark, _fingerprint(current)
         if mark == last:
             break
