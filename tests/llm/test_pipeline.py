@@ -1,9 +1,12 @@
 """The corpus pipeline, stage by stage, on the small tables with odd rows added."""
 
+from pathlib import Path
+
 import numpy as np
 
 import corpus_pipeline
 from transitlake.llm.tables import read_table, stored
+from transitlake.session import checkpoint_root
 
 
 def test_each_stage_takes_effect(spark, odd):
@@ -24,6 +27,14 @@ def test_each_stage_takes_effect(spark, odd):
     assert all(len(np.frombuffer(r.ids, "<u4")) == r.length for r in docs.select("ids", "length").collect())
 
 
+def test_a_run_leaves_only_its_result(spark, odd):
+    folder = Path(checkpoint_root(spark).removeprefix("file:")) / "transitlake-work"
+    before = set(folder.glob("*"))
+    found = corpus_pipeline.run(spark, odd)
+    assert found.count() > 0
+    assert [p.name.rsplit("-", 1)[0] for p in set(folder.glob("*")) - before] == ["sequence-packing"]
+
+
 def test_empty_documents_pass_all_stages(spark, odd):
     docs = read_table(spark, odd, "documents").limit(0)
     for name, stage in corpus_pipeline.STAGES:

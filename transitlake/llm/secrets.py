@@ -105,10 +105,10 @@ def scan_unseen(versions: DataFrame, path: str, text: str, ledger: DataFrame | N
 
 def findings(versions: DataFrame, path: str, text: str, ledger: DataFrame) -> DataFrame:
     """``path`` and its ``spans`` for every row of ``versions``, from the ledger; no finding gives an empty list."""
-    places = versions.select(path, content_of(F.col(text)).alias("content"))
+    places = versions.select(F.col(path).alias("place"), content_of(F.col(text)).alias("content"))
     known = (ledger.filter(F.size("spans") > 0).groupBy("content")
              .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans")))
-    return places.join(known, "content", "left").select(path, F.coalesce("spans", no_spans()).alias("spans"))
+    return places.join(known, "content", "left").select(F.col("place").alias(path), F.coalesce("spans", no_spans()).alias("spans"))
 
 
 def redact(text: Column, spans: Column) -> Column:
@@ -124,13 +124,25 @@ def redact(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, F.aggregate(spans, F.struct(F.lit(0), F.lit("")).cast(state), advance, whole)).otherwise(text)
 
 
+def _is_prose(text: Column, span: Column) -> Column:
+    """Whether an assignment is a sentence such as "the secret: everyone can learn": a plain word after a colon, then more words."""
+    match = F.substring(text, (span["start"] + 1).cast("int"), (span["stop"] - span["start"]).cast("int"))
+    after = F.substring(text, (span["stop"] + 1).cast("int"), F.lit(3))
+    return (span["kind"] == "assign") & match.rlike(r"^[A-Za-z]+:\x20+[A-Za-z][a-z]+\z") & after.rlike(r"^(\x20|[,;]\x20)[A-Za-z]")
+
+
 def without_secrets(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES) -> DataFrame:
-    """All rows and columns of ``docs``, with a fixed mark in place of every secret in its text."""
+    """All rows and columns of ``docs``, with a fixed mark in place of every secret in its text.
+
+    Sentences that only look like an assignment are reported by the scan, but stay in the text.
+    """
     ledger = stored(scan_unseen(docs, text, text, rules=rules), "secret-ledger")
-    found = ledger.filter(F.size("spans") > 0).select(F.col("content").alias("_content"), F.col("spans").alias("_spans"))
-    marked = join_lookup(docs.withColumn("_content", content_of(F.col(text))), found, "_content")
-    cleaned = F.when(F.col("_spans").isNull(), F.col(text)).otherwise(redact(F.col(text), F.col("_spans")))
-    return marked.withColumn(text, cleaned).select(docs.columns)
+    found = ledger.filter(F.size("spans") > 0).select("content", "spans")
+    marked = join_lookup(docs.select(F.struct("*").alias("row"), content_of(F.col(text)).alias("content")), found, "content")
+    own = F.col("row")[text]
+    spans = F.filter("spans", lambda span: ~_is_prose(own, span))
+    cleaned = F.when(F.col("spans").isNull(), own).otherwise(redact(own, spans))
+    return marked.select(*[(cleaned if c == text else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def _listed(spans: Column) -> Column:
