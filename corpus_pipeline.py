@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.llm import decontaminate, packing, quality, secrets, simhash_groups, tokens
-from transitlake.llm.tables import read_table, stored
+from transitlake.llm.tables import read_table, stored, temporary_tables
 from transitlake.operators.joins import join_lookup
 
 
@@ -67,8 +67,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table below ``sf_dir``."""
+    """Apply all stages to the ``documents`` table below ``sf_dir``; only the last stage's table stays in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    with temporary_tables(spark):
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"), keep=stage is STAGES[-1][1])
     return docs
