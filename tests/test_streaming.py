@@ -42,6 +42,26 @@ def test_route_stats_stream_equals_batch_after_restart(spark, tmp_path):
     assert rows_of(got.collect()) == rows_of(reports.route_stats(df).collect())
 
 
+def test_small_files_share_a_micro_batch(spark, tmp_path):
+    rows = [(f"f{i}.csv", None, "Bus", f"B{i % 3}", "08:00", "08:30", i, "A", "B", i) for i in range(40)]
+    df, landing = _land(spark, tmp_path, rows)
+    result = str(tmp_path / "result")
+    query = trip_stream.route_stats_stream(trip_stream.file_stream(spark, landing, TRIP_SCHEMA), result, str(tmp_path / "ckpt"))
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 0
+    assert rows_of(spark.read.parquet(result).collect()) == rows_of(reports.route_stats(df).collect())
+
+
+def test_batches_are_cut_by_volume(spark, tmp_path, monkeypatch):
+    df, landing = _land(spark, tmp_path, ROWS)
+    result = str(tmp_path / "result")
+    monkeypatch.setattr(trip_stream, "MAX_BATCH_BYTES", 1)
+    query = trip_stream.route_stats_stream(trip_stream.file_stream(spark, landing, TRIP_SCHEMA), result, str(tmp_path / "ckpt"))
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 2
+    assert rows_of(spark.read.parquet(result).collect()) == rows_of(reports.route_stats(df).collect())
+
+
 def test_null_profile_and_delay_stream_equal_batch(spark, tmp_path):
     df, landing = _land(spark, tmp_path, ROWS)
     for runner, batch in (

@@ -35,14 +35,22 @@ from transitlake.sources import trip_files
 # Files older than the newest seen are still read (the default skips files
 # more than a week older than the newest one).
 MAX_FILE_AGE = "36500d"
+# Stored bytes of new files that one micro-batch takes; a larger file is a batch of its own.
+MAX_BATCH_BYTES = 256 * 1024 * 1024
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
                 max_files_per_trigger: int | None = None, **options: str) -> DataFrame:
-    """A stream of rows from files landing in ``path`` (each file read whole, once)."""
+    """A stream of rows from files landing in ``path`` (each file read whole, once).
+
+    Micro-batches are cut by volume unless a number of files is given: each
+    one has its own cost, which many small files would otherwise multiply.
+    """
     reader = spark.readStream.format(fmt).schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(MAX_BATCH_BYTES))
     return reader.options(**options).load(path)
 
 
