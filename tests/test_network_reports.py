@@ -208,6 +208,18 @@ def test_column_rules_equal_a_count_of_every_rule(spark):
     assert column_rules.column_rules(_trips(spark, [])).count() == 0
 
 
+def test_rules_far_from_holding_are_given_up_before_the_full_count(spark):
+    rng = random.Random(5)
+    rows = [(i % 20, i % 20 % 3, rng.randrange(50), i) for i in range(4000)]
+    codes = spark.createDataFrame(rows, "line long, kind long, load long, clock long")
+    pairs = [((a,), b) for a, b in itertools.permutations(codes.columns, 2)]
+    most = column_rules._most_by_chance(codes, codes.columns)
+    assert most["clock"] == 3999 and most["kind"] == 2600
+    kept = column_rules._promising(codes, pairs, {c: 0.1 * n for c, n in most.items()})
+    # No clock occurs twice, so nothing speaks against what it fixes.
+    assert set(kept) == {(("line",), "kind"), (("clock",), "line"), (("clock",), "kind"), (("clock",), "load")}
+
+
 def test_column_rules_of_stored_trips(spark, odd):
     con, names, wanted = duck(odd), TRIP_SCHEMA.names[1:], {}
     con.execute(f"CREATE TABLE trips AS SELECT DISTINCT {', '.join(names)} FROM trip_log")
