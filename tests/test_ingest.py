@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.oracle import assert_same, duck, rows_of
 from transitlake.operators import files
 from transitlake.plans import ingest
-from transitlake.schema import ENRICHED_COLUMNS, TRIP_COLUMNS
+from transitlake.schema import ENRICHED_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA
 from transitlake.sources import trip_files
 
 CASES = [
@@ -103,3 +103,12 @@ def test_large_outputs_are_several_files(spark, tmp_path, monkeypatch):
     back = ingest.clean_files(_trips(spark, [_row("f.csv", i) for i in range(95)]), str(tmp_path / "processed"))
     assert back.count() == 95
     assert len(list((tmp_path / "processed" / "source_file=f.csv").glob("*.csv"))) >= 10
+
+
+def test_trips_are_gathered_by_file_before_derived_columns_are_added(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(ingest.trip_files, "write_by_file", lambda rows, path, **how: written.append(rows))
+    trips = spark.createDataFrame([("a.csv", None, "Bus", "B1", "08:00", "08:30", 10, "A", "B", 3)], TRIP_SCHEMA)
+    ingest.write_clean(trips, "not written")
+    plan = written[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert "DelayCategory" in plan and "DelayCategory" not in plan[plan.index("RebalancePartitions"):]
