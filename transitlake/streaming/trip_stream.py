@@ -27,9 +27,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from transitlake.functions.labels import delay_category
-from transitlake.operators import enrich, quality, reports
+from transitlake.operators import quality, reports
 from transitlake.plans.csv_reports import write_lines
-from transitlake.schema import ENRICHED_COLUMNS, TRIP_COLUMNS, TRIP_FILE_SCHEMA
+from transitlake.plans.ingest import write_clean
+from transitlake.schema import TRIP_COLUMNS, TRIP_FILE_SCHEMA
 from transitlake.sources import trip_files
 
 # Files older than the newest seen are still read (the default skips files
@@ -114,8 +115,7 @@ def ingest_stream(trips: DataFrame, processed_dir: str, checkpoint: str,
                   available_now: bool = True) -> StreamingQuery:
     """Clean every arriving file once and write it under ``processed_dir/source_file=<name>/``."""
     def clean_batch(batch: DataFrame, batch_id: int) -> None:
-        enriched = enrich.enrich_trips(batch, repair=True, peak="flag").select(*ENRICHED_COLUMNS)
-        trip_files.write_by_file(enriched, processed_dir)
+        write_clean(batch, processed_dir)
 
     writer = trips.writeStream.option("checkpointLocation", checkpoint).foreachBatch(clean_batch)
     if available_now:
@@ -142,8 +142,7 @@ def ingest_delivered_files(spark: SparkSession, raw_dir: str, processed_dir: str
     def clean_batch(batch: DataFrame, batch_id: int) -> None:
         paths = [_literal_path(r.path) for r in batch.collect()]
         if paths:
-            trips = trip_files.read_trip_files(batch.sparkSession, paths)
-            trip_files.write_by_file(enrich.enrich_trips(trips, repair=True, peak="flag").select(*ENRICHED_COLUMNS), processed_dir)
+            write_clean(trip_files.read_trip_files(batch.sparkSession, paths), processed_dir)
 
     writer = arriving.writeStream.option("checkpointLocation", checkpoint).foreachBatch(clean_batch)
     if available_now:
