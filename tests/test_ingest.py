@@ -82,6 +82,25 @@ def test_crash_before_ledger_append_is_safe_to_rerun(spark, tmp_path):
     assert trip_files.read_by_file(spark, out).count() == 2
 
 
+def test_drain_reads_the_trips_once_however_many_files_are_pending(spark, tmp_path, monkeypatch):
+    names = [f"f{i:02d}.csv" for i in range(12)]
+    inventory = files.file_inventory(spark.createDataFrame(
+        [(f"/z/raw/{n}", n, 10, 0) for n in [*names, names[0]]], "path string, name string, size long, modification_time long"), files.Zones("/z"))
+    trips = _trips(spark, [_row(n, load) for n in names[1:] for load in (10, 30)])
+    gathered, seen = [], ingest.rows_of
+    monkeypatch.setattr(ingest, "rows_of", lambda *args: gathered.append(1) or seen(*args))
+    out, ledger, log = (str(tmp_path / d) for d in ("processed", "ledger", "log"))
+    # The first file has lost the row that an earlier output holds.
+    ingest.clean_files(_trips(spark, [_row(names[0], 5)]), out)
+    rounds = ingest.drain(spark, inventory, trips, out, ledger, log)
+    assert sorted(map(tuple, rounds.collect())) == [(n, i + 1) for i, n in enumerate(names)]
+    assert len(gathered) == 1
+    recorded = trip_files.read_ledger(spark, ledger).orderBy("committed_at").collect()
+    assert [r.source_file for r in recorded] == names
+    back = trip_files.read_by_file(spark, out).select("source_file", "Passengers", "HeureDePointe").collect()
+    assert sorted(map(tuple, back)) == [(n, load, load == 30) for n in names[1:] for load in (10, 30)]
+
+
 def test_peak_mean_is_per_file_whatever_is_batched(spark):
     trips = _trips(spark, [_row("f1", 10), _row("f1", 30), _row("f2", 100), _row("f2", 300)])
     from transitlake.operators import enrich
