@@ -60,3 +60,12 @@ def test_fields_of_records_with_line_breaks(spark):
     rows = [('1,"a\nb","say ""hi""\n"',), ("plain,,x",)]
     split = spark.createDataFrame(rows, "line string").select(csv_text.split_unquoted(F.col("line")).alias("f")).collect()
     assert [r.f for r in split] == [["1", "a\nb", 'say "hi"\n'], ["plain", "", "x"]]
+
+
+def test_files_read_as_one_block_need_no_first_pass(spark, tmp_path, monkeypatch):
+    (tmp_path / "a.csv").write_text('x,"1\n2"\n"3\n",y\n', encoding="utf-8")
+    passed, starts = [], csv_records._starts
+    monkeypatch.setattr(csv_records, "_starts", lambda endings: passed.append(endings.count()) or starts(endings))
+    found = csv_records.delivered_records(spark, str(tmp_path)).orderBy("line_no").collect()
+    assert [(r.line_no, r.line) for r in found] == [(1, 'x,"1\n2"'), (3, '"3\n",y')]
+    assert passed == [0]

@@ -111,6 +111,7 @@ def _cut(batches: Iterator[pa.RecordBatch], starts: dict, parts: bool) -> Iterat
 
     for batch in batches:
         files, file, block, lines = batch.column(0), batch.column(1).to_numpy(), batch.column(2).to_numpy(), batch.column(3)
+        texts = lines.to_pylist()
         quoted = pc.match_substring(lines, '"').to_numpy(zero_copy_only=False)
         single, line_no = np.zeros(len(lines), bool), np.zeros(len(lines), np.int64)
         for a, b in _segments(file, block):
@@ -126,9 +127,9 @@ def _cut(batches: Iterator[pa.RecordBatch], starts: dict, parts: bool) -> Iterat
                 if since is None:
                     single[at:i] = True
                 else:
-                    text += lines.slice(at, i - at).to_pylist()
+                    text += texts[at:i]
                 if i < b:
-                    line = lines[i].as_py()
+                    line = texts[i]
                     still_open = ends_open(line, since is not None)
                     if since is None and not still_open:
                         single[i] = True
@@ -169,7 +170,9 @@ def delivered_records(spark: SparkSession, paths: str | Sequence[str], name: Col
     placed = lines.select(
         (delivered_file_name(F.col("_metadata.file_name")) if name is None else name).alias("source_file"),
         F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
-    quoted = placed.select("file", "block", F.when(F.contains("line", F.lit('"')), F.col("line")).alias("line"))
+    # A file that is read as one block begins outside of a quoted field; the first pass leaves it out.
+    quoted = placed.where(F.col("_metadata.file_block_length") < F.col("_metadata.file_size")).select(
+        "file", "block", F.when(F.contains("line", F.lit('"')), F.col("line")).alias("line"))
     starts = _starts(quoted.mapInArrow(_endings, "file long, block long, lines long, open0 boolean, open1 boolean, since0 long, since1 long"))
     sent = spark.sparkContext.broadcast(starts)
     schema = "source_file string, file long, line_no long, block long, line string"
