@@ -85,3 +85,9 @@ def test_rows_repeated_beyond_one_block_stay_complete(spark):
     one = _trips(spark, [_trip("a.csv")])
     many = one.crossJoin(spark.range(10_001)).drop("id").select(one.columns)
     assert deliveries.without_resent(many).count() == 10_001
+
+
+def test_row_digests_are_short(spark):
+    rows = _trips(spark, [_trip("a"), _trip("a", passengers=None), _trip("a", route=None), _trip("b")])
+    digests = [r[0] for r in rows.select(deliveries._row_key(rows.columns[1:])).collect()]
+    assert [len(d) for d in digests] == [16] * 4 and len({bytes(d) for d in digests}) == 3

@@ -14,8 +14,8 @@ _COPIES_AT_ONCE = 10_000
 
 
 def _row_key(fields: list[str]) -> Column:
-    """A digest of a row's content: nulls are equal to each other, text counts exactly."""
-    return F.sha2(F.to_json(F.struct(*fields)), 256)
+    """A digest of a row's content, 16 bytes long: nulls are equal to each other, text counts exactly."""
+    return F.substring(F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256)), 1, 16)
 
 
 def resent_deliveries(trips: DataFrame) -> DataFrame:
