@@ -91,3 +91,13 @@ def test_row_digests_are_short(spark):
     rows = _trips(spark, [_trip("a"), _trip("a", passengers=None), _trip("a", route=None), _trip("b")])
     digests = [r[0] for r in rows.select(deliveries._row_key(rows.columns[1:])).collect()]
     assert [len(d) for d in digests] == [16] * 4 and len({bytes(d) for d in digests}) == 3
+
+
+def test_only_rows_of_several_files_are_compared_whole(spark, monkeypatch):
+    compared, compare = [], deliveries._from_one_file
+    monkeypatch.setattr(deliveries, "_from_one_file", lambda rows: compared.append(rows) or compare(rows))
+    rows = [_trip("a"), _trip("b"), _trip("b"), *[_trip("a", passengers=n) for n in range(20, 30)], _trip("a", passengers=20)]
+    kept = deliveries.without_resent(_trips(spark, rows))
+    assert sorted((r.source_file, r.Passengers) for r in kept.collect()) == sorted(
+        [("a", 20), *[("a", n) for n in range(20, 30)], ("b", 10), ("b", 10)])
+    assert compared[0].count() == 3

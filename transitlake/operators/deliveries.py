@@ -11,6 +11,8 @@ from transitlake.schema import TRIP_COLUMNS, TRIP_FIELDS
 
 # Copies of one row that are written out from one row at a time.
 _COPIES_AT_ONCE = 10_000
+# Most row digests that are broadcast; they are much shorter than the rows of other lookups.
+_DIGEST_LIMIT = 2_000_000
 
 
 def _row_key(fields: list[str]) -> Column:
@@ -72,10 +74,21 @@ def without_resent(trips: DataFrame) -> DataFrame:
     """Trips of which several files hold equal rows, kept from one file only.
 
     That is the file with most copies of the row, then the one with the
-    smallest name; all copies in it stay. Copies are counted first and
-    written out again at the end, so a row that is repeated without end
-    is shuffled as one.
+    smallest name; all copies in it stay. Short digests tell which rows may
+    be held by several files; only these are compared and moved whole. Their
+    copies are counted first and written out again at the end, so a row that
+    is repeated without end is shuffled as one.
     """
+    trips = trips.select(*TRIP_COLUMNS, F.xxhash64(*TRIP_FIELDS).alias("_row"))
+    file = F.xxhash64("source_file")
+    several = trips.groupBy("_row").agg(F.min(file).alias("_least"), F.max(file).alias("_most")).where("_least <> _most")
+    marked = join_lookup(trips, several.select("_row", F.lit(True).alias("_several")), "_row", row_limit=_DIGEST_LIMIT)
+    alone = marked.where("_several is null").select(*TRIP_COLUMNS)
+    return alone.union(_from_one_file(marked.where("_several").select(*TRIP_COLUMNS)))
+
+
+def _from_one_file(trips: DataFrame) -> DataFrame:
+    """The comparison of whole rows behind :func:`without_resent`."""
     counts = trips.groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     kept = counts.groupBy(*TRIP_FIELDS).agg(F.min(F.struct((-F.col("_n")).alias("less"), F.col("source_file"))).alias("_kept"))
     return _repeated(kept.select(F.col("_kept.source_file"), *TRIP_FIELDS, (-F.col("_kept.less")).alias("_n")), "_n").select(

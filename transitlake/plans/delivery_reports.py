@@ -91,14 +91,14 @@ def build_analyst_table(trips: DataFrame, path: str) -> DataFrame:
     are kept from another file.
     """
     kind = F.trim("TransportType")
-    kept = deliveries.without_resent(trips).withColumns({
+    # Trips are gathered by day before derived columns are added, which would only add to what is moved.
+    kept = deliveries.without_resent(trips).hint("rebalance", "Date").withColumns({
         "_day": F.col("Date"),
         "Route": F.upper(F.trim("Route")),
         "TransportType": F.concat(F.upper(F.substring(kind, 1, 1)), F.lower(F.substring(kind, 2, 2**31 - 1))),
     })
     enriched = enrich.enrich_trips(kept, peak="flag", mean_of=trips).withColumnRenamed("_day", "Date")
-    (enriched.select(*ANALYST_SCHEMA.fieldNames()).hint("rebalance", "Date").write.mode("overwrite")
-     .partitionBy("Date").parquet(path))
+    enriched.select(*ANALYST_SCHEMA.fieldNames()).write.mode("overwrite").partitionBy("Date").parquet(path)
     return trips.sparkSession.read.schema(ANALYST_SCHEMA).parquet(path).select(*ANALYST_SCHEMA.fieldNames())
 
 
