@@ -9,7 +9,7 @@ inside whole-stage code generation and never depends on the session zone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MINUTES_PER_DAY = 1440
@@ -39,30 +39,36 @@ def clock_minutes(c: Column | str) -> Column:
     null, gives null.
     """
     t = F.trim(_col(c))
-    parts = F.split(t, ":")
-    plain = parts.getItem(0).cast("int") * 60 + parts.getItem(1).cast("int")
+    plain = F.substring_index(t, ":", 1).try_cast("int") * 60 + F.substring(t, F.instr(t, ":") + 1, F.lit(2)).try_cast("int")
 
     # Once the whole shape is known, the parts stand at fixed places.
-    number = lambda text, start: F.substring(text, start, 2).try_cast("int")
-    zone = F.right(F.replace(t, F.lit(":"), F.lit("")), F.lit(5))
-    shift = number(zone, 2) * 60 + number(zone, 4)
-    offset = F.when(zone.startswith("+"), shift).when(zone.startswith("-"), -shift).otherwise(0)
-    stamped = F.pmod(number(t, 12) * 60 + number(t, 15) - offset, F.lit(MINUTES_PER_DAY))
-    valid_day = F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd").isNotNull()
-    return (
-        F.when(t.rlike(PLAIN_CLOCK), plain)
-        .when(t.rlike(DATE_TIME) & valid_day, stamped)
-        .cast("int")
-    )
+    number = lambda start: F.substring(t, start, 2).try_cast("int")
+    # An offset of +01:30 reads 130, which is 40 more than its minutes for each hour.
+    zone = F.regexp_extract(F.replace(t, F.lit(":"), F.lit("")), r"[+-][0-9]{4}\z", 0).try_cast("int")
+    offset = F.coalesce(zone - (zone / 100).cast("int") * 40, F.lit(0))
+    stamped = F.pmod(number(12) * 60 + number(15) - offset, F.lit(MINUTES_PER_DAY))
+    valid_day = F.substring(t, 1, 10).try_cast("date").isNotNull()
+    return F.when(t.rlike(PLAIN_CLOCK), plain).when(t.rlike(DATE_TIME), F.when(valid_day, stamped)).cast("int")
+
+
+def with_minutes(df: DataFrame, **clocks: str) -> DataFrame:
+    """Add the :func:`clock_minutes` of columns under new names, each clock read once for every row.
+
+    They are the output of a generator, since reading a clock is costly and
+    would otherwise be repeated in each filter and expression that uses it.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[clock_minutes(c).alias(name) for name, c in clocks.items()]))))
 
 
 def format_minutes(minutes: Column | str) -> Column:
     """Render minutes since midnight as zero-padded ``HH:mm``; null stays null."""
     m = _col(minutes)
-    return F.when(
-        m.isNotNull(),
-        F.format_string("%02d:%02d", (m / 60).cast("int"), (m % 60).cast("int")),
-    )
+
+    def two_digits(n: Column) -> Column:
+        text = n.cast("int").cast("string")
+        return F.lpad(text, F.greatest(F.length(text), F.lit(2)), "0")
+
+    return F.concat(two_digits(m / 60), F.lit(":"), two_digits(m % 60))
 
 
 def normalize(c: Column | str, minutes: Column | None = None, keep_unparsed: bool = True) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitlake.functions.clock import MINUTES_PER_DAY, clock_minutes
+from transitlake.functions.clock import MINUTES_PER_DAY, with_minutes
 
 
 def _route_name() -> Column:
@@ -23,8 +23,8 @@ def route_headways(trips: DataFrame) -> DataFrame:
     Trips in the same minute are one departure. Rows without a date, route,
     departure station or readable departure clock are left out.
     """
-    departures = trips.select(
-        _route_name().alias("Route"), "DepartureStation", "Date", clock_minutes("DepartureTime").alias("_minute")
+    departures = with_minutes(trips, _minute="DepartureTime").select(
+        _route_name().alias("Route"), "DepartureStation", "Date", "_minute"
     ).na.drop()
     days = departures.groupBy("Route", "DepartureStation", "Date").agg(
         F.array_sort(F.collect_set("_minute")).alias("_minutes"))
@@ -52,16 +52,13 @@ def connection_waits(trips: DataFrame, max_wait: int = 60) -> DataFrame:
     only at its own stretch and the next.
     """
     minute_of_day = F.unix_date("Date").cast("long") * MINUTES_PER_DAY
-    parsed = trips.select(
-        _route_name().alias("Route"), "DepartureStation", "ArrivalStation", minute_of_day.alias("_day"),
-        clock_minutes("DepartureTime").alias("_dep"), clock_minutes("ArrivalTime").alias("_arr"),
-    )
     width = max_wait + 1
     stretch = F.floor(F.col("_minute") / width)
 
     # The first and last route name of a minute tell whether any other route leaves then.
     departures = (
-        parsed.select(F.col("DepartureStation").alias("ArrivalStation"), "Route", (F.col("_day") + F.col("_dep")).alias("_minute"))
+        with_minutes(trips, _dep="DepartureTime")
+        .select(F.col("DepartureStation").alias("ArrivalStation"), _route_name().alias("Route"), (minute_of_day + F.col("_dep")).alias("_minute"))
         .na.drop().groupBy("ArrivalStation", "_minute").agg(F.min("Route").alias("first"), F.max("Route").alias("last"))
         .withColumn("_stretch", F.explode(F.array(stretch, stretch - 1)))
         .groupBy("ArrivalStation", "_stretch")
@@ -69,8 +66,8 @@ def connection_waits(trips: DataFrame, max_wait: int = 60) -> DataFrame:
     )
     next_day = F.when(F.col("_arr") < F.col("_dep"), MINUTES_PER_DAY).otherwise(0)
     arrivals = (
-        parsed.where("_dep is not null")
-        .select("ArrivalStation", "Route", (F.col("_day") + F.col("_arr") + next_day).alias("_minute"))
+        with_minutes(trips, _dep="DepartureTime", _arr="ArrivalTime").where("_dep is not null")
+        .select("ArrivalStation", _route_name().alias("Route"), (minute_of_day + F.col("_arr") + next_day).alias("_minute"))
         .na.drop().groupBy("ArrivalStation", "Route", "_minute").agg(F.count(F.lit(1)).alias("_n"))
         .withColumn("_stretch", stretch)
     )
