@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from transitlake.functions.clock import PLAIN_CLOCK
-from transitlake.operators import timetable
+from transitlake.operators import journeys, timetable
 from transitlake.schema import TRIP_SCHEMA
 
 ROW = ("f.csv", dt.date(2024, 3, 5), "Bus", "B1", "08:00", "08:30", 10, "A", "B", 3)
@@ -19,7 +19,8 @@ def _plan(df):
     (timetable.route_headways, 1),
     # Departures need one clock, arrivals both.
     (timetable.connection_waits, 3),
-], ids=["headways", "waits"])
+    (lambda trips: journeys.timed_connections(trips, 480), 2),
+], ids=["headways", "waits", "journeys"])
 def test_each_clock_is_read_once(spark, job, clocks):
     trips = spark.createDataFrame([ROW], TRIP_SCHEMA).repartition(2)
     assert 0 < _plan(job(trips)).count(PLAIN_CLOCK) <= clocks

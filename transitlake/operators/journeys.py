@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitlake.functions.clock import MINUTES_PER_DAY, clock_minutes, duration_minutes
+from transitlake.functions.clock import MINUTES_PER_DAY, duration_minutes, with_minutes
 from transitlake.operators.joins import BROADCAST_ROW_LIMIT, join_lookup, materialize
 
 
@@ -29,8 +29,8 @@ def timed_connections(trips: DataFrame, start: int) -> DataFrame:
     Minutes count from ``start`` on ``Date``; what leaves earlier belongs to
     the day before, if that has trips too.
     """
-    usable = trips.select("Date", "DepartureStation", "ArrivalStation", clock_minutes("DepartureTime").alias("_dep"),
-                          clock_minutes("ArrivalTime").alias("_arr")).na.drop()
+    usable = with_minutes(trips, _dep="DepartureTime", _arr="ArrivalTime").select(
+        "Date", "DepartureStation", "ArrivalStation", "_dep", "_arr").na.drop()
     travel = duration_minutes(F.col("_dep"), F.col("_arr"))
     leaves = F.pmod(F.col("_dep") - start, F.lit(MINUTES_PER_DAY))
     fastest = usable.groupBy(
