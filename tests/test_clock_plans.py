@@ -6,6 +6,7 @@ import pytest
 
 from transitlake.functions.clock import PLAIN_CLOCK
 from transitlake.operators import journeys, timetable
+from transitlake.plans import ingest
 from transitlake.schema import TRIP_SCHEMA
 
 ROW = ("f.csv", dt.date(2024, 3, 5), "Bus", "B1", "08:00", "08:30", 10, "A", "B", 3)
@@ -24,3 +25,9 @@ def _plan(df):
 def test_each_clock_is_read_once(spark, job, clocks):
     trips = spark.createDataFrame([ROW], TRIP_SCHEMA).repartition(2)
     assert 0 < _plan(job(trips)).count(PLAIN_CLOCK) <= clocks
+
+
+def test_trips_are_gathered_by_file_with_clocks_as_numbers(spark):
+    trips = spark.createDataFrame([ROW], TRIP_SCHEMA).repartition(2)
+    above, below = _plan(ingest.enriched_by_file(trips)).split("RebalancePartitions")
+    assert PLAIN_CLOCK not in above and PLAIN_CLOCK in below
