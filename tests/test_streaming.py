@@ -52,6 +52,21 @@ def test_small_files_share_a_micro_batch(spark, tmp_path):
     assert rows_of(spark.read.parquet(result).collect()) == rows_of(reports.route_stats(df).collect())
 
 
+def test_a_task_lists_many_folders(spark, tmp_path):
+    folders = 60
+    landing = str(tmp_path / "landing")
+    spark.range(folders).select(F.col("id").alias("Delay"), F.format_string("f%d.csv", "id").alias("source_file")).coalesce(1).write.partitionBy("source_file").parquet(landing)
+    spark.sparkContext.setJobGroup("listing", "listing")
+    try:
+        trip_stream.file_stream(spark, landing, TRIP_SCHEMA)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    tasks = [tracker.getStageInfo(stage).numTasks for stage in stages]
+    assert tasks and max(tasks) < folders / 2
+
+
 def test_batches_are_cut_by_volume(spark, tmp_path, monkeypatch):
     df, landing = _land(spark, tmp_path, ROWS)
     result = str(tmp_path / "result")

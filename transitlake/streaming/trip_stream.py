@@ -31,6 +31,7 @@ from transitlake.operators import quality, reports
 from transitlake.plans.csv_reports import write_lines
 from transitlake.plans.ingest import write_clean
 from transitlake.schema import TRIP_COLUMNS, TRIP_FILE_SCHEMA
+from transitlake.session import list_folders_together
 from transitlake.sources import trip_files
 
 # Files older than the newest seen are still read (the default skips files
@@ -47,6 +48,7 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     Micro-batches are cut by volume unless a number of files is given: each
     one has its own cost, which many small files would otherwise multiply.
     """
+    list_folders_together(spark)
     reader = spark.readStream.format(fmt).schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
