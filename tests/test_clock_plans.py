@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from transitlake.functions.clock import PLAIN_CLOCK
-from transitlake.operators import journeys, timetable
+from transitlake.operators import arrival_repair, journeys, timetable
 from transitlake.plans import ingest
 from transitlake.schema import TRIP_SCHEMA
 
@@ -21,7 +21,9 @@ def _plan(df):
     # Departures need one clock, arrivals both.
     (timetable.connection_waits, 3),
     (lambda trips: journeys.timed_connections(trips, 480), 2),
-], ids=["headways", "waits", "journeys"])
+    # Trips are read three times: those that keep their clocks, those that need one, and those that give one.
+    (arrival_repair.repair_arrivals, 6),
+], ids=["headways", "waits", "journeys", "repair"])
 def test_each_clock_is_read_once(spark, job, clocks):
     trips = spark.createDataFrame([ROW], TRIP_SCHEMA).repartition(2)
     assert 0 < _plan(job(trips)).count(PLAIN_CLOCK) <= clocks

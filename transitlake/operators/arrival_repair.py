@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitlake.functions.clock import MINUTES_PER_DAY, clock_minutes, duration_minutes, format_minutes
+from transitlake.functions.clock import MINUTES_PER_DAY, duration_minutes, format_minutes, with_minutes
 
 # A clock that runs on after midnight, such as 24:10 or 25:03:00.
 UNWRAPPED_CLOCK = r"^(2[4-9]|3[0-9]|4[0-7]):[0-5][0-9](:[0-5][0-9])?\z"
@@ -50,8 +50,9 @@ def repair_arrivals(trips: DataFrame) -> DataFrame:
     """
     text = F.trim("ArrivalTime")
     running_on = F.when(text.rlike(UNWRAPPED_CLOCK), F.substring(text, 1, 2).try_cast("int") * 60 + F.substring(text, 4, 2).try_cast("int"))
-    parsed = trips.withColumns({
-        "_route": F.upper(F.trim("Route")), "_dep": clock_minutes("DepartureTime"), "_arr": clock_minutes("ArrivalTime"), "_late": running_on,
+    # Arrivals are read first, so the search for unreadable ones reads no other trip's departure.
+    parsed = with_minutes(with_minutes(trips, _arr="ArrivalTime"), _dep="DepartureTime").withColumns({
+        "_route": F.upper(F.trim("Route")), "_late": running_on,
     }).withColumn("_moment", F.unix_date("Date").cast("long") * MINUTES_PER_DAY + F.col("_dep"))
     unwrapped = F.coalesce((F.col("_late") - F.col("_dep")).between(0, MAX_UNWRAPPED_MINUTES), F.lit(False))
     parsed = parsed.withColumn("_wanted", F.col("ArrivalTime").isNotNull() & F.col("_arr").isNull() & ~unwrapped)
